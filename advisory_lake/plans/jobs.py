@@ -8,6 +8,9 @@ session's storage root (see ``plans.storage``).
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,11 @@ from advisory_lake.operators import (
     similarity,
     validate,
 )
-from advisory_lake.plans import storage
+from advisory_lake.plans import current, daily, ingestion, storage
 from advisory_lake.plans.joins import semi_join_small, spread
-from advisory_lake.sources import documents, tables
+from advisory_lake.schema import FIXED_VERSIONS, VULNERABILITIES
+from advisory_lake.sinks import tables as sink
+from advisory_lake.sources import archives, documents, tables
 
 BATCH_DAY = "2025-02-28"
 
@@ -293,3 +298,164 @@ def cluster_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_advisories(valid_advisories(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- archives
+
+def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_scan(tables.feed_archives(spark, tables_dir), tables.feed_sources(spark, tables_dir))
+
+
+def missing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.missing_sources(tables.feed_archives(spark, tables_dir), tables.feed_sources(spark, tables_dir))
+
+
+def archive_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_expand(tables.feed_archives(spark, tables_dir))
+
+
+def archive_member_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_member_report(tables.feed_archives(spark, tables_dir))
+
+
+def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = daily.Lake(storage.new_job_folder(spark, "ingest_archives"))
+    feeds = tables.feed_sources(spark, tables_dir)
+    return ingestion.ingest_archives(spark, tables.feed_archives(spark, tables_dir), feeds, lake)
+
+
+# --------------------------------------------------------------------------- stored tables
+
+def _lake(spark: SparkSession, job: str) -> daily.Lake:
+    return daily.Lake(storage.new_job_folder(spark, job))
+
+
+def _days(docs: DataFrame) -> list[date]:
+    """Distinct batch dates (one small row per day)."""
+    return sorted(r.batch_date for r in docs.select("batch_date").distinct().collect())
+
+
+def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = landed_documents(spark, tables_dir)
+    return daily.ingest_days(spark, docs, _lake(spark, "ingest_day"), _days(docs))
+
+
+def _built_lake(spark: SparkSession, tables_dir: str, job: str) -> tuple[daily.Lake, DataFrame]:
+    lake = _lake(spark, job)
+    docs = landed_documents(spark, tables_dir)
+    days = _days(docs)
+    daily.ingest_days(spark, docs, lake, days)
+    summary = daily.build_days(spark, lake, days)
+    return lake, summary
+
+
+def process_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, summary = _built_lake(spark, tables_dir, "process_day")
+    return summary.filter(F.col("documents_loaded") > 0).select("batch_date", "table_name", "rows_written", "outcome")
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake, _ = _built_lake(spark, tables_dir, "run_summary")
+    return daily.read_summary(spark, lake).filter(F.col("documents_loaded") > 0).select(
+        "batch_date", "table_name", "rows_written", "documents_loaded", "outcome")
+
+
+def backfill_days(spark: SparkSession, tables_dir: str, days: list[date] | None = None) -> DataFrame:
+    docs = landed_documents(spark, tables_dir)
+    if days is None:
+        days = _days(tables.advisory_files(spark, tables_dir))
+    return daily.backfill(spark, docs, _lake(spark, "backfill_days"), days)
+
+
+def rerun_day(spark: SparkSession, tables_dir: str, empty_day: str = BATCH_DAY) -> DataFrame:
+    lake, _ = _built_lake(spark, tables_dir, "rerun_day")
+    days = _days(daily.read_zones(spark, lake))
+    daily.build_days(spark, lake, days)
+    no_documents = daily.read_zones(spark, lake).limit(0)
+    daily.build_days(spark, lake, [date.fromisoformat(empty_day)], documents=no_documents)
+    return daily.stored_counts(spark, lake)
+
+
+def _written_twice(spark: SparkSession, rows: DataFrame, job: str) -> str:
+    path = storage.new_job_folder(spark, job)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    sink.write_partitioned(rows, path)
+    sink.write_partitioned(rows, path)
+    rows.unpersist()
+    return path
+
+
+def write_vulnerabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _written_twice(spark, vulnerabilities(spark, tables_dir), "write_vulnerabilities")
+    return sink.read_partitioned(spark, path, VULNERABILITIES)
+
+
+def write_fixed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _written_twice(spark, fixed_versions(spark, tables_dir), "write_fixed_versions")
+    return sink.read_partitioned(spark, path, FIXED_VERSIONS)
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.new_job_folder(spark, "table_scan")
+    sink.write_partitioned(vulnerabilities(spark, tables_dir), path)
+    return sink.read_partitioned(spark, path, VULNERABILITIES)
+
+
+def schema_evolution(spark: SparkSession, tables_dir: str, first_new_day: str = "2025-03-01") -> DataFrame:
+    path = storage.new_job_folder(spark, "schema_evolution")
+    rows = vulnerabilities(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    cut = F.lit(date.fromisoformat(first_new_day))
+    sink.write_partitioned(rows.filter(day < cut).drop("schema_version"), path)
+    sink.write_partitioned(rows.filter(day >= cut), path)
+    rows.unpersist()
+    return sink.read_partitioned(spark, path).select(*VULNERABILITIES.fieldNames())
+
+
+def write_layout(spark: SparkSession, tables_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+    path = storage.new_job_folder(spark, "write_layout")
+    sink.write_partitioned(fixed_versions(spark, tables_dir), path, max_records_per_file=max_rows_per_file)
+    stored = sink.read_partitioned(spark, path, FIXED_VERSIONS)
+    per_file = stored.groupBy("year", "month", "day", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("year", "month", "day").agg(
+        F.sum("n").alias("rows"), F.max("n").alias("max_file_rows"))
+
+
+def compact_partition(spark: SparkSession, tables_dir: str, small_file_rows: int = 100) -> DataFrame:
+    path = storage.new_job_folder(spark, "compact_partition")
+    sink.write_partitioned(fixed_versions(spark, tables_dir), path, max_records_per_file=small_file_rows)
+    stored = sink.read_partitioned(spark, path, FIXED_VERSIONS)
+    scratch = f"{path}_scratch"
+    days = sink.days_of(stored)
+    daily._each_day(days, lambda d: sink.compact_day(spark, path, d, FIXED_VERSIONS, scratch))
+    return sink.read_partitioned(spark, path, FIXED_VERSIONS)
+
+
+def zone_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = _lake(spark, "zone_write")
+    docs = landed_documents(spark, tables_dir)
+    days = _days(docs)
+    daily.ingest_days(spark, docs, lake, days)
+    daily.ingest_days(spark, docs, lake, days)
+    return daily.read_zones(spark, lake).select("source", "batch_date", "file_name", "status", "body")
+
+
+def day_scan(spark: SparkSession, tables_dir: str, day: str = BATCH_DAY) -> DataFrame:
+    docs = landed_documents(spark, tables_dir).filter(F.col("batch_date") == F.lit(date.fromisoformat(day)))
+    valid = validate.valid_documents(docs.select("source", "batch_date", "file_name", "body"))
+    return valid.select("source", "file_name", "body")
+
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookup.sql_join(spark, vulnerabilities(spark, tables_dir), fixed_versions(spark, tables_dir))
+
+
+def current_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    adv = valid_advisories(spark, tables_dir)
+    state = current.CurrentState(storage.new_job_folder(spark, "current_advisories"))
+    changes = history.latest_key(adv).persist(StorageLevel.MEMORY_AND_DISK)
+    for day in _days(changes):
+        state.merge(spark, changes.filter(F.col("batch_date") == F.lit(day)))
+    changes.unpersist()
+    return state.read(spark).drop("instant")

@@ -113,28 +113,56 @@ def ingest_days(spark: SparkSession, documents: DataFrame, lake: Lake, days: Ite
                 required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
     """Judge, land and report the documents of ``days``.
 
-    ``documents`` has source, batch_date, file_name, body (all dates; only
-    the listed ones are used).  Each day's zone folder and report partition
-    are replaced as a whole, so a rerun leaves exactly one copy.  Returns the
-    stored report rows of those days.
+    ``documents`` has source, batch_date, file_name, body and optionally
+    ``readable`` (false for bytes that are not UTF-8) and ``path`` (the
+    archive of a member); only the listed dates are used.  Every document is
+    judged once; both the zone store and the report are written in one job
+    each, replacing the listed days as a whole, so a rerun leaves exactly
+    one copy.  Returns the stored report rows of those days.
     """
     days = sorted(set(days))
     todo = documents.filter(F.col("batch_date").isin(days))
-    judged = validate.judge(todo.select("source", "batch_date", "file_name", "body"), required)
-
-    def land(d: date) -> None:
-        zone = judged.filter(F.col("batch_date") == F.lit(d)).select("source", "status", "file_name", "body")
-        zone.write.mode("overwrite").partitionBy("source", "status").parquet(sink.day_folder(lake.zones, d, ("batch_date",)))
-
-    _each_day(days, land)
-    report = judged.select("source", "batch_date", "file_name", "status", "missing_fields")
-    sink.write_partitioned(report, lake.report, by=("batch_date",))
-    stored = read_report(spark, lake)
-    present = {r.batch_date for r in stored.filter(F.col("batch_date").isin(days)).select("batch_date").distinct().collect()}
+    cols = ["source", "batch_date", "file_name", "body"] + [c for c in ("readable", "path") if c in documents.columns]
+    readable = "readable" if "readable" in documents.columns else None
+    judged = validate.judge(todo.select(*cols), required, readable=readable)
+    judged = judged.drop(validate.DOC).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        land_zones(spark, judged, lake, days)
+        report = judged.select("source", "batch_date", "file_name", "status", "missing_fields")
+        sink.write_partitioned(report, lake.report, by=("batch_date",))
+    finally:
+        judged.unpersist()
+    stored = read_report(spark, lake).filter(F.col("batch_date").isin(days))
+    present = {r.batch_date for r in stored.select("batch_date").distinct().collect()}
     sink.clear_days(spark, lake.report, [d for d in days if d not in present], REPORT_SCHEMA, ("batch_date",))
     return read_report(spark, lake).filter(F.col("batch_date").isin(days))
 
 
+ZONE_KEYS = ("batch_date", "source", "status")
+
+
+def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequence[date]) -> None:
+    """Write judged documents unchanged to ``zones/batch_date/source/status``.
+
+    One dynamic-overwrite write replaces every (day, source, status) folder
+    that receives documents; folders of the listed days that this run leaves
+    without documents (a status that no longer occurs) are then replaced by
+    empty ones, so each listed day holds exactly this run's documents.
+    """
+    cols = ["file_name", "body"] + (["path"] if "path" in judged.columns else [])
+    zone = judged.select(*cols, *ZONE_KEYS)
+    sink.write_partitioned(zone, lake.zones, by=ZONE_KEYS, spread_keys=("batch_date", "source"))
+    written = {(r.batch_date, r.source, r.status)
+               for r in judged.select(*ZONE_KEYS).distinct().collect()}
+    data_schema = T.StructType([f for f in ZONE_SCHEMA.fields if f.name not in ZONE_KEYS])
+    empty = spark.createDataFrame([], data_schema)
+    for d in days:
+        for source, status in sink.leaf_folders(spark, sink.day_folder(lake.zones, d, ("batch_date",))):
+            if (d, source, status) not in written:
+                folder = f"{sink.day_folder(lake.zones, d, ('batch_date',))}/source={source}/status={status}"
+                empty.write.mode("overwrite").parquet(folder)
+
+
 def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
     if not sink.path_exists(spark, lake.report):
         return spark.createDataFrame([], REPORT_SCHEMA).select("source", "batch_date", "file_name", "status", "missing_fields")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from advisory_lake.operators import validate
-from advisory_lake.plans.daily import Lake, _each_day
+from advisory_lake.plans.daily import Lake, land_zones
 from advisory_lake.plans.joins import semi_join_small
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives as arch
@@ -57,13 +57,8 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
         verdicts = archive_verdicts(members)
         days = sorted(r.batch_date for r in members.select("batch_date").distinct().collect())
 
-        def land(d) -> None:
-            docs = verdicts.filter((F.col("batch_date") == F.lit(d)) & (F.col("status") != arch.BAD_ARCHIVE))
-            (docs.select("source", "status", "file_name", "body", "path")
-             .write.mode("overwrite").partitionBy("source", "status")
-             .parquet(sink.day_folder(lake.zones, d, ("batch_date",))))
-
-        _each_day(days, land)
+        docs = verdicts.filter(F.col("status") != arch.BAD_ARCHIVE)
+        land_zones(spark, docs, lake, days)
         report = verdicts.select("path", "source", "file_name", "status", "missing_fields", "batch_date")
         sink.write_partitioned(report, f"{lake.root}/archive_report", by=("batch_date",))
         missing = arch.missing_sources(archives, feed_sources)

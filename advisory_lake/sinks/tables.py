@@ -93,6 +93,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def leaf_folders(spark: SparkSession, day_path: str) -> list[tuple[str, str]]:
+    """(source, status) of the ``source=*/status=*`` folders under a day folder."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(day_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for s in fs.listStatus(root):
+        if s.isDirectory() and s.getPath().getName().startswith("source="):
+            for t in fs.listStatus(s.getPath()):
+                if t.isDirectory() and t.getPath().getName().startswith("status="):
+                    found.append((_unescape(s.getPath().getName()[len("source="):]),
+                                  _unescape(t.getPath().getName()[len("status="):])))
+    return found
+
+
+def _unescape(value: str) -> str:
+    """Partition folder names escape special characters as %XX."""
+    from urllib.parse import unquote
+    return unquote(value)
+
+
 def files_in(spark: SparkSession, path: str) -> DataFrame:
     """Data files under ``path`` with their row counts: file, rows."""
     df = spark.read.parquet(path)

@@ -28,7 +28,8 @@ def read_archive_files(spark: SparkSession, root: str, pattern: str = "*/*/all.z
     """Archives stored as files under ``root``: path, modification_time,
     length, content, and source (the folder above the snapshot date)."""
     files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{pattern}")
-    return files.withColumn("source", F.regexp_extract("path", r"/([^/]+)/[^/]+/all\.zip$", 1))
+    return (files.withColumnRenamed("modificationTime", "modification_time")
+            .withColumn("source", F.regexp_extract("path", r"/([^/]+)/[^/]+/all\.zip$", 1)))
 
 
 def with_batch_date(archives: DataFrame) -> DataFrame:

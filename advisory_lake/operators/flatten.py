@@ -196,3 +196,21 @@ def unfixed_packages(advisories: DataFrame) -> DataFrame:
         "vulnerability_id", "batch_date", "package_name", "ecosystem",
         last_affected.alias("last_affected"),
     )
+
+
+def advisory_scan(docs: DataFrame) -> DataFrame:
+    """Every document parsed with the advisory schema, whatever its status:
+    source, batch_date, file_name, id, modified, published, schema_version,
+    aliases and affected_count.  A body that is not one strict JSON object
+    gives NULL in all parsed columns."""
+    from advisory_lake.functions.json import is_object_text, member
+    from advisory_lake.operators.validate import with_json
+
+    parsed = with_json(docs)
+    doc = F.when(is_object_text(F.col("body")), F.col(DOC))
+    return parsed.select(
+        "source", "batch_date", "file_name",
+        *[string_member(doc, k).alias(k) for k in ("id", "modified", "published", "schema_version")],
+        typed_member(doc, "aliases", "array<string>").alias("aliases"),
+        F.size(F.try_variant_get(member(doc, "affected"), "$", "array<variant>")).cast("int").alias("affected_count"),
+    )

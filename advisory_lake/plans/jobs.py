@@ -56,6 +56,10 @@ def raw_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_documents(spark, tables_dir).select("source", "batch_date", "file_name", "body")
 
 
+def advisory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.advisory_scan(landed_documents(spark, tables_dir).select("source", "batch_date", "file_name", "body"))
+
+
 def reject_corrupt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.reject_corrupt(landed_documents(spark, tables_dir))
 

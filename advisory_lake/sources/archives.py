@@ -23,6 +23,29 @@ from advisory_lake.sources.documents import DOCUMENT_SUFFIX, enabled_sources
 
 BAD_ARCHIVE = "bad_archive"
 
+# Archives of enabled feeds with their batch date, as SQL over the landed
+# tables (DuckDB dialect); the archive job must return the same rows.
+ENABLED_ARCHIVES_SQL = """
+SELECT a.path, a.source,
+       CAST(CAST(timezone('UTC', a.modification_time) AS DATE) - INTERVAL 1 DAY AS DATE) AS batch_date,
+       a.length
+FROM feed_archives a
+WHERE a.source IN (SELECT source FROM feed_sources WHERE enabled)
+"""
+
+# Enabled feeds with no archive on a batch date that some archive serves.
+MISSING_FEEDS_SQL = """
+WITH served AS (
+  SELECT DISTINCT CAST(CAST(timezone('UTC', modification_time) AS DATE) - INTERVAL 1 DAY AS DATE) AS batch_date,
+         source
+  FROM feed_archives
+)
+SELECT d.batch_date, f.source
+FROM (SELECT DISTINCT batch_date FROM served) d
+CROSS JOIN (SELECT source FROM feed_sources WHERE enabled) f
+WHERE NOT EXISTS (SELECT 1 FROM served s WHERE s.batch_date = d.batch_date AND s.source = f.source)
+"""
+
 
 def read_archive_files(spark: SparkSession, root: str, pattern: str = "*/*/all.zip") -> DataFrame:
     """Archives stored as files under ``root``: path, modification_time,

@@ -210,3 +210,21 @@ def test_disclosure_lag(spark, tables_dir, valid):
         r = got[s]
         assert (r.documents, r.min_days, r.max_days) == (len(v), min(v), max(v))
         assert bf.approx_equal(r.mean_days, sum(v) / len(v))
+
+
+def test_advisory_scan(spark, tables_dir):
+    expected = Counter()
+    for r in bf.documents(tables_dir):
+        try:
+            d = bf.strict_loads(r["body"])
+        except bf.Invalid:
+            d = None
+        if not isinstance(d, dict):
+            expected[(r["source"], r["batch_date"], r["file_name"], None, None, None, None, None, None)] += 1
+            continue
+        t = bf.typed(d)
+        aff = d.get("affected")
+        expected[(r["source"], r["batch_date"], r["file_name"], t["id"], t["modified"], t["published"],
+                  t["schema_version"], None if t["aliases"] is None else tuple(t["aliases"]),
+                  len(aff) if isinstance(aff, list) else None)] += 1
+    assert bag(jobs.advisory_scan(spark, tables_dir)) == expected

@@ -48,6 +48,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two canonical edge sets are equal, in one full outer join."""
+    diff = (a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("_a").isNull() | F.col("_b").isNull()))
+    return diff.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, scratch: str,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """node, cluster (smallest node of its component in binary text order)
@@ -60,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: str,
     current = materialize(_canonical(edges), scratch)
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)), scratch)
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        unchanged = _same_edges(current, nxt)
         current = nxt
         if unchanged:
             break

@@ -8,11 +8,12 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisory_lake.functions.dates import parse_instant, utc_date
 from advisory_lake.functions.json import member
+from advisory_lake.operators.ordering import with_previous
 from advisory_lake.operators.validate import DOC
 
 
@@ -109,13 +110,16 @@ def _canonical(doc, key: str):
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
 
 
-def version_changes(valid: DataFrame) -> DataFrame:
+def version_changes(valid: DataFrame, scratch: str) -> DataFrame:
     """For each version of an advisory after its first: the previous version's
     batch date and which content fields changed.
 
     Versions are ordered per id by modified instant, then batch date, source,
     file name and body.  ``valid`` must carry ``id``, ``modified``, ``_doc``,
-    ``batch_date``, ``source``, ``file_name`` and ``body``.
+    ``batch_date``, ``source``, ``file_name`` and ``body``.  The previous
+    version is found with a range-partitioned scan (``ordering``), so an id
+    with very many versions is spread over several tasks.  ``scratch`` is a
+    folder owned by the caller.
     """
     doc = F.col(DOC)
     rows = valid.select(
@@ -123,14 +127,11 @@ def version_changes(valid: DataFrame) -> DataFrame:
         parse_instant(F.col("modified")).alias("instant"),
         F.struct(*[_canonical(doc, k).alias(k) for k in CHANGE_FIELDS]).alias("content"),
     ).filter(F.col("instant").isNotNull() & F.col("vulnerability_id").isNotNull())
-    w = Window.partitionBy("vulnerability_id").orderBy("instant", "batch_date", "source", "file_name", "body")
-    prev = rows.select(
-        "vulnerability_id", "batch_date", "content",
-        F.lag("batch_date").over(w).alias("previous_batch_date"),
-        F.lag("content").over(w).alias("previous"),
-        F.row_number().over(w).alias("n"),
-    ).filter(F.col("n") > 1)
+    ordered = with_previous(rows, "vulnerability_id", ["instant", "batch_date", "source", "file_name", "body"],
+                            ["batch_date", "content"], scratch)
+    later = ordered.filter(~F.col("is_first"))
     changed = F.filter(F.array(*[
-        F.when(~F.col("content")[k].eqNullSafe(F.col("previous")[k]), F.lit(k)) for k in CHANGE_FIELDS
+        F.when(~F.col("content")[k].eqNullSafe(F.col("prev_content")[k]), F.lit(k)) for k in CHANGE_FIELDS
     ]), lambda x: x.isNotNull())
-    return prev.select("vulnerability_id", "batch_date", "previous_batch_date", changed.alias("changed"))
+    return later.select("vulnerability_id", "batch_date",
+                        F.col("prev_batch_date").alias("previous_batch_date"), changed.alias("changed"))

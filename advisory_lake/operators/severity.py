@@ -3,6 +3,7 @@ model that rates advisories carrying no vector."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def held_out(vulnerability_id) -> F.Column:
     return F.coalesce(F.crc32(F.encode(vulnerability_id, "UTF-8")) % 5 == 0, F.lit(False))
 
 
-def severity_from_text(advisories: DataFrame, num_features: int = 1 << 16, max_iter: int = 50,
+def severity_from_text(advisories: DataFrame, num_features: int = 1 << 16, max_iter: int = 30,
                        reg_param: float = 0.01) -> DataFrame:
     """Predict each valid document's CVSS v3 rating from its summary and details.
 
@@ -72,12 +73,12 @@ def severity_from_text(advisories: DataFrame, num_features: int = 1 << 16, max_i
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0)
-    training = rated.filter(F.col("label_name").isNotNull() & ~F.col("held_out"))
-    features = Pipeline(stages=[tokens, tf]).fit(training)
-    train_tf = labels.transform(features.transform(training))
-    idf_model = idf.fit(train_tf)
-    model = lr.fit(idf_model.transform(train_tf))
-    scored = model.transform(idf_model.transform(features.transform(rated)))
+    features = Pipeline(stages=[tokens, tf]).fit(rated)
+    vectors = features.transform(rated).drop("text", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    training = labels.transform(vectors.filter(F.col("label_name").isNotNull() & ~F.col("held_out")))
+    idf_model = idf.fit(training)
+    model = lr.fit(idf_model.transform(training))
+    scored = model.transform(idf_model.transform(vectors))
     names = F.array(*[F.lit(n) for n in RATING_NAMES])
     return scored.select(
         "vulnerability_id", "source", "batch_date", "held_out",

@@ -239,7 +239,7 @@ def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id": string_member(F.col(validate.DOC), "id"),
         "modified": string_member(F.col(validate.DOC), "modified"),
     })
-    return history.version_changes(with_text)
+    return history.version_changes(with_text, storage.new_job_folder(spark, "version_changes"))
 
 
 def package_advisory_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

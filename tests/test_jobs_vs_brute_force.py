@@ -228,3 +228,21 @@ def test_advisory_scan(spark, tables_dir):
                   t["schema_version"], None if t["aliases"] is None else tuple(t["aliases"]),
                   len(aff) if isinstance(aff, list) else None)] += 1
     assert bag(jobs.advisory_scan(spark, tables_dir)) == expected
+
+
+def test_version_changes(spark, tables_dir, valid):
+    fields = ("summary", "details", "aliases", "affected", "severity", "published", "withdrawn")
+    by_id = defaultdict(list)
+    for a in valid:
+        t = bf.instant(a["modified"])
+        if t is None or a["id"] is None:
+            continue
+        raw = bf.strict_loads(a["body"])
+        by_id[a["id"]].append(((t, a["batch_date"], a["source"], a["file_name"], a["body"]), a["batch_date"], raw))
+    expected = Counter()
+    for vid, versions in by_id.items():
+        versions.sort(key=lambda v: v[0])
+        for prev, cur in zip(versions, versions[1:]):
+            changed = tuple(k for k in fields if prev[2].get(k) != cur[2].get(k))
+            expected[(vid, cur[1], prev[1], changed)] += 1
+    assert bag(jobs.version_changes(spark, tables_dir)) == expected

@@ -71,8 +71,10 @@ def explode_affected(advisories: DataFrame, keep: tuple[str, ...] = ("batch_date
     )
 
 
-def _event_size(events: Column) -> Column:
-    return F.when(events.isNull(), 0).otherwise(F.size(events))
+def _event_size(events: Column, null_as: int | None = 0) -> Column:
+    """Elements of an array; ``null_as`` for a NULL array, whatever the
+    session's ANSI setting (``size(NULL)`` is -1 without ANSI)."""
+    return F.when(events.isNull(), F.lit(null_as)).otherwise(F.size(events))
 
 
 def explode_ranges(entries: DataFrame, keep: tuple[str, ...] = ("batch_date",)) -> DataFrame:
@@ -212,5 +214,6 @@ def advisory_scan(docs: DataFrame) -> DataFrame:
         "source", "batch_date", "file_name",
         *[string_member(doc, k).alias(k) for k in ("id", "modified", "published", "schema_version")],
         typed_member(doc, "aliases", "array<string>").alias("aliases"),
-        F.size(F.try_variant_get(member(doc, "affected"), "$", "array<variant>")).cast("int").alias("affected_count"),
+        _event_size(F.try_variant_get(member(doc, "affected"), "$", "array<variant>"), null_as=None)
+        .cast("int").alias("affected_count"),
     )

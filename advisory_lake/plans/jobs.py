@@ -38,10 +38,13 @@ BATCH_DAY = "2025-02-28"
 
 # --------------------------------------------------------------------------- inputs
 
-def landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Advisory files of enabled feeds named ``*.json``."""
-    return spread(documents.configured_documents(
-        tables.advisory_files(spark, tables_dir), tables.feed_sources(spark, tables_dir)))
+def landed_documents(spark: SparkSession, tables_dir: str, days: list[date] | None = None) -> DataFrame:
+    """Advisory files of enabled feeds named ``*.json``, optionally of some
+    batch dates only (the date filter reaches the Parquet scan)."""
+    files = tables.advisory_files(spark, tables_dir)
+    if days is not None:
+        files = files.filter(F.col("batch_date").isin(list(days)))
+    return spread(documents.configured_documents(files, tables.feed_sources(spark, tables_dir)))
 
 
 def valid_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,7 +449,7 @@ def zone_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_scan(spark: SparkSession, tables_dir: str, day: str = BATCH_DAY) -> DataFrame:
-    docs = landed_documents(spark, tables_dir).filter(F.col("batch_date") == F.lit(date.fromisoformat(day)))
+    docs = landed_documents(spark, tables_dir, [date.fromisoformat(day)])
     valid = validate.valid_documents(docs.select("source", "batch_date", "file_name", "body"))
     return valid.select("source", "file_name", "body")
 

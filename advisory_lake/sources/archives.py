@@ -129,15 +129,25 @@ def is_document_member(name) -> F.Column:
 
 
 def archive_member_report(archives: DataFrame) -> DataFrame:
-    """Per archive: members, documents, ignored and empty members, or its error."""
+    """Per archive: members, documents, ignored and empty members, or its error.
+
+    Counts come from the unpacked members and are joined back to the archive
+    list, so a readable archive without members still gets its row (zeros).
+    """
     m = archive_members(archives)
     doc = is_document_member(F.col("member_name"))
-    return m.groupBy("path", "source").agg(
+    counts = m.groupBy("path").agg(
         F.count("member_name").cast("int").alias("members"),
         F.count(F.when(doc, 1)).cast("int").alias("documents"),
         F.count(F.when(F.col("member_name").isNotNull() & ~doc, 1)).cast("int").alias("ignored"),
         F.count(F.when(doc & (F.col("member_bytes") == 0), 1)).cast("int").alias("empty_members"),
         F.max("error").alias("error"),
-    ).select("path", "source",
-             *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("members", "documents", "ignored", "empty_members")],
-             "error")
+    )
+    listed = archives.select("path", "source")
+    joined = listed.join(counts, "path", "left")
+    readable = F.col("error").isNull()
+    return joined.select(
+        "path", "source",
+        *[F.when(readable, F.coalesce(F.col(c), F.lit(0))).cast("int").alias(c)
+          for c in ("members", "documents", "ignored", "empty_members")],
+        "error")

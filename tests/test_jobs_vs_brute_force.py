@@ -183,6 +183,8 @@ def test_search_package(spark, tables_dir, valid):
         if name is not None and "golang" in name:
             expected[(vid, name, eco, fv)] += n
     assert bag(jobs.search_package(spark, tables_dir)) == expected
+    from advisory_lake.operators import lookup
+    assert bag(lookup.search_package(jobs.fixed_versions(spark, tables_dir), "%golang%", pattern=True)) == expected
 
 
 def test_current_advisories(spark, tables_dir, valid):

@@ -7,7 +7,7 @@ from datetime import date
 
 import brute_force as bf
 import pytest
-from conftest import SMALL, bag, docs_frame
+from conftest import MEDIUM, ODD, SMALL, bag, docs_frame
 from pyspark.sql import functions as F
 
 from advisory_lake.plans import daily, jobs, storage
@@ -176,13 +176,17 @@ def test_archives_from_zip_files(spark, tmp_path):
         z.writestr("extra/B.json", "{}")
         z.writestr("C.JSON", "{}")
         z.writestr("latin.json", b"\xff\xfe{}")
+    empty = tmp_path / "feeds" / "Pub" / "2025-03-01" / "all.zip"
+    empty.parent.mkdir(parents=True)
+    with zipfile.ZipFile(empty, "w"):
+        pass
     bad = tmp_path / "feeds" / "Hex" / "2025-03-01" / "all.zip"
     bad.parent.mkdir(parents=True)
     bad.write_bytes(good.read_bytes()[:40])
     import os
     from datetime import datetime, timezone
     downloaded = datetime(2025, 3, 1, 1, 0, tzinfo=timezone.utc).timestamp()
-    for f in (good, bad):
+    for f in (good, bad, empty):
         os.utime(f, (downloaded, downloaded))
     found = archives.read_archive_files(spark, str(tmp_path / "feeds"))
     members = {(r.source, r.member_name): (r.body, r.error) for r in archives.archive_expand(found).collect()}
@@ -193,6 +197,7 @@ def test_archives_from_zip_files(spark, tmp_path):
     report = {r.source: r for r in archives.archive_member_report(found).collect()}
     assert (report["Go"].members, report["Go"].documents, report["Go"].ignored, report["Go"].empty_members) == (6, 3, 3, 1)
     assert report["Hex"].error == "bad_archive" and report["Hex"].members is None
+    assert (report["Pub"].members, report["Pub"].documents, report["Pub"].error) == (0, 0, None)
     feeds = spark.createDataFrame([("Go", True), ("Hex", True), ("Pub", True)], "source string, enabled boolean")
     from advisory_lake.plans import ingestion
     lake = daily.Lake(storage.new_job_folder(spark, "zip_ingest"))
@@ -200,7 +205,10 @@ def test_archives_from_zip_files(spark, tmp_path):
     assert verdicts == {("Go", "A.json"): "valid", ("Go", "empty.json"): "corrupt",
                         ("Go", "latin.json"): "error", ("Hex", None): "bad_archive"}
     missing = {(r.batch_date, r.source) for r in archives.missing_sources(found, feeds).collect()}
-    assert missing == {(date(2025, 2, 28), "Pub")}
+    assert missing == set()
+    more = spark.createDataFrame([("Go", True), ("Hex", True), ("Pub", True), ("npm", True)], "source string, enabled boolean")
+    missing = {(r.batch_date, r.source) for r in archives.missing_sources(found, more).collect()}
+    assert missing == {(date(2025, 2, 28), "npm")}
 
 
 def test_archive_jobs_on_tables(spark):
@@ -218,3 +226,22 @@ def test_archive_jobs_on_tables(spark):
         except zipfile.BadZipFile:
             count += 1
     assert len(expanded) == count
+
+
+@pytest.mark.parametrize("tables_dir", [SMALL, MEDIUM, ODD], ids=["sf0.001", "sf0.01", "odd"])
+def test_archive_member_report_on_tables(spark, tables_dir):
+    import io
+    expected = {}
+    for r in bf.rows(tables_dir, "feed_archives"):
+        try:
+            z = zipfile.ZipFile(io.BytesIO(r["content"]))
+            names = [(m.filename, m.file_size) for m in z.infolist() if not m.is_dir()]
+        except zipfile.BadZipFile:
+            expected[r["path"]] = (r["source"], None, None, None, None, "bad_archive")
+            continue
+        docs = [(n, size) for n, size in names if n.endswith(".json") and "/" not in n]
+        expected[r["path"]] = (r["source"], len(names), len(docs), len(names) - len(docs),
+                               sum(1 for _, size in docs if size == 0), None)
+    got = {r.path: (r.source, r.members, r.documents, r.ignored, r.empty_members, r.error)
+           for r in jobs.archive_member_report(spark, tables_dir).collect()}
+    assert got == expected

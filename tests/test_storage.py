@@ -245,3 +245,35 @@ def test_archive_member_report_on_tables(spark, tables_dir):
     got = {r.path: (r.source, r.members, r.documents, r.ignored, r.empty_members, r.error)
            for r in jobs.archive_member_report(spark, tables_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables_dir", [SMALL, MEDIUM, ODD], ids=["sf0.001", "sf0.01", "odd"])
+def test_ingest_archives_on_tables(spark, tables_dir):
+    import io
+    from datetime import timedelta, timezone
+    on = bf.enabled(tables_dir)
+    expected = Counter()
+    for r in bf.rows(tables_dir, "feed_archives"):
+        if r["source"] not in on:
+            continue
+        ts = r["modification_time"]
+        ts = ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+        day = bf.utc_day(ts) - timedelta(days=1)
+        try:
+            z = zipfile.ZipFile(io.BytesIO(r["content"]))
+            members = [m for m in z.infolist() if not m.is_dir()]
+        except zipfile.BadZipFile:
+            expected[(r["path"], r["source"], day, None, "bad_archive", None)] += 1
+            continue
+        for m in members:
+            if not m.filename.endswith(".json") or "/" in m.filename:
+                continue
+            data = z.read(m)
+            try:
+                text = data.decode("utf-8")
+            except UnicodeDecodeError:
+                expected[(r["path"], r["source"], day, m.filename, "error", None)] += 1
+                continue
+            status, missing = bf.judge(text, day)
+            expected[(r["path"], r["source"], day, m.filename, status, None if missing is None else tuple(missing))] += 1
+    assert bag(jobs.ingest_archives(spark, tables_dir)) == expected

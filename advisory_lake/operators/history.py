@@ -104,10 +104,12 @@ CHANGE_FIELDS = ("summary", "details", "aliases", "affected", "severity", "publi
 
 
 def _canonical(doc, key: str):
-    """JSON text of a member with object keys in a fixed order (VARIANT
-    stores object keys sorted), or NULL when absent or null."""
+    """SHA-256 of a member's JSON text with object keys in a fixed order
+    (VARIANT stores object keys sorted), or NULL when absent or null.  The
+    digest stands in for the text so versions are compared without carrying
+    whole documents through the ordering pass."""
     v = member(doc, key)
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.unhex(F.sha2(F.to_json(v), 256)))
 
 
 def version_changes(valid: DataFrame, scratch: str) -> DataFrame:

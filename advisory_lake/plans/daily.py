@@ -262,14 +262,45 @@ def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --------------------------------------------------------------------------- both stages
 
+# Largest number of landed documents one run ingests and builds at once; a
+# backfill over more is split into runs of consecutive dates.
+DOCUMENTS_PER_RUN = 50_000_000
+
+
+def plan_runs(documents: DataFrame, days: Sequence[date], limit: int = DOCUMENTS_PER_RUN) -> list[list[date]]:
+    """Split ``days`` into runs of consecutive dates holding at most ``limit``
+    documents each (a single larger day is a run of its own).  Only the
+    per-day counts come back to the driver: one small row per date."""
+    counts = {r.batch_date: r["count"] for r in
+              documents.filter(F.col("batch_date").isin(list(days))).groupBy("batch_date").count().collect()}
+    runs: list[list[date]] = []
+    current: list[date] = []
+    size = 0
+    for d in sorted(days):
+        n = counts.get(d, 0)
+        if current and size + n > limit:
+            runs.append(current)
+            current, size = [], 0
+        current.append(d)
+        size += n
+    if current:
+        runs.append(current)
+    return runs
+
+
 def backfill(spark: SparkSession, documents: DataFrame, lake: Lake, days: Iterable[date],
-             mode: str = sink.REPLACE) -> DataFrame:
-    """Ingest then build each listed date.  One row per listed date:
+             mode: str = sink.REPLACE, documents_per_run: int = DOCUMENTS_PER_RUN) -> DataFrame:
+    """Ingest then build each listed date, in runs of consecutive dates sized
+    by ``documents_per_run``, so what a run keeps for its two writes stays
+    bounded however long the list is.  One row per listed date:
     batch_date, documents, valid, vulnerabilities_rows, fixed_versions_rows
     (zeros for a date without documents)."""
     days = sorted(set(days))
-    report = ingest_days(spark, documents, lake, days)
-    summary = build_days(spark, lake, days, mode=mode)
+    for run in plan_runs(documents, days, documents_per_run):
+        ingest_days(spark, documents, lake, run)
+        build_days(spark, lake, run, mode=mode)
+    report = read_report(spark, lake).filter(F.col("batch_date").isin(days))
+    summary = read_summary(spark, lake).filter(F.col("batch_date").isin(days))
     verdicts = report.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(F.col("status") == "valid", 1)).alias("valid"))

@@ -348,11 +348,14 @@ def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_lake(spark: SparkSession, tables_dir: str, job: str) -> tuple[daily.Lake, DataFrame]:
+    """Ingest and build every batch date, in runs of bounded size."""
     lake = _lake(spark, job)
     docs = landed_documents(spark, tables_dir)
     days = _days(docs)
-    daily.ingest_days(spark, docs, lake, days)
-    summary = daily.build_days(spark, lake, days)
+    for run in daily.plan_runs(docs, days):
+        daily.ingest_days(spark, docs, lake, run)
+        daily.build_days(spark, lake, run)
+    summary = daily.read_summary(spark, lake).drop("run_id", "finished_at")
     return lake, summary
 
 

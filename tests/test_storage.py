@@ -277,3 +277,13 @@ def test_ingest_archives_on_tables(spark, tables_dir):
             status, missing = bf.judge(text, day)
             expected[(r["path"], r["source"], day, m.filename, status, None if missing is None else tuple(missing))] += 1
     assert bag(jobs.ingest_archives(spark, tables_dir)) == expected
+
+
+def test_backfill_in_small_runs_equals_one_run(spark):
+    docs = jobs.landed_documents(spark, SMALL)
+    days = jobs._days(docs)
+    runs = daily.plan_runs(docs, days, limit=30)
+    assert len(runs) > 1 and sorted(d for r in runs for d in r) == days
+    small = daily.backfill(spark, docs, daily.Lake(storage.new_job_folder(spark, "bf_small")), days, documents_per_run=30)
+    whole = daily.backfill(spark, docs, daily.Lake(storage.new_job_folder(spark, "bf_whole")), days)
+    assert bag(small) == bag(whole)

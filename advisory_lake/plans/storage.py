@@ -5,10 +5,10 @@ Tables written by a job go under a storage root on shared storage:
 * the session setting ``spark.advisory_lake.store`` when present, else
 * ``<spark.sql.warehouse.dir>/advisory_lake``.
 
-Iterative jobs cut their lineage with ``DataFrame.checkpoint`` into the
-cluster's ``spark.checkpoint.dir``; when the session has none, they write the
-intermediate result as Parquet under the job's own folder on the storage
-root instead.  Nothing is written to a machine-local temporary folder.
+Iterative jobs cut their lineage by writing each step as a Parquet table in
+the cluster's ``spark.checkpoint.dir``; when the session has none, under the
+job's own folder on the storage root instead.  Nothing is written to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -37,14 +37,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame, scratch: str) -> DataFrame:
-    """``df`` computed once and read back, with its lineage cut.
+    """``df`` computed once, written as a Parquet table and read back, with
+    its lineage cut.
 
-    Uses a reliable checkpoint when the cluster names a checkpoint folder,
-    else a Parquet copy under ``scratch`` (a folder owned by the calling job).
+    The table goes to the cluster's checkpoint folder when the session names
+    one, else under ``scratch`` (a folder owned by the calling job).  Unlike
+    an eager ``checkpoint()``, which runs the plan once to count and again to
+    save, the write computes the rows once.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = f"{scratch.rstrip('/')}/step-{uuid.uuid4().hex}"
+    base = checkpoint_dir(spark) or scratch
+    path = f"{base.rstrip('/')}/advisory-lake-step-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

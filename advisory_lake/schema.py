@@ -7,9 +7,6 @@ from pyspark.sql import types as T
 # Top-level keys a document must carry (presence only) to be loaded.
 REQUIRED_KEYS: tuple[str, ...] = ("id", "aliases", "affected", "modified")
 
-# Statuses a landed document can get, in the order they are tested.
-STATUSES: tuple[str, ...] = ("corrupt", "error", "other_day", "missing_fields", "valid")
-
 # Typed read of the nested ``affected`` list.  ``repo`` is not part of the
 # advisory schema proper but is kept so GIT fix commits can be reported.
 AFFECTED_TYPE = (
@@ -69,8 +66,3 @@ FIXED_VERSIONS = T.StructType([
 ])
 
 DATE_PARTITIONS: tuple[str, ...] = ("year", "month", "day")
-
-TABLE_SCHEMAS: dict[str, T.StructType] = {
-    "vulnerabilities": VULNERABILITIES,
-    "fixed_versions": FIXED_VERSIONS,
-}

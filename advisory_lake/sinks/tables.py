@@ -116,12 +116,6 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
-def files_in(spark: SparkSession, path: str) -> DataFrame:
-    """Data files under ``path`` with their row counts: file, rows."""
-    df = spark.read.parquet(path)
-    return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def compact_day(spark: SparkSession, path: str, day: date, schema: T.StructType,
                 scratch: str, target_rows_per_file: int = 1_000_000,
                 by: Sequence[str] = DATE_PARTITIONS) -> int:

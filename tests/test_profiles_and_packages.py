@@ -8,7 +8,7 @@ import brute_force as bf
 import pytest
 from conftest import MEDIUM, ODD, bag
 
-from advisory_lake.functions.cvss import rating, score_of
+from advisory_lake.functions.cvss import score_of
 from advisory_lake.plans import jobs
 
 

@@ -104,6 +104,7 @@ def test_zone_write_is_idempotent(spark):
 
 
 def test_zone_rerun_removes_stale_status(spark):
+    # Documents made up for the test; "{" is deliberately broken JSON.
     lake = daily.Lake(storage.new_job_folder(spark, "stale_zone"))
     good = '{"id":"A","aliases":[],"affected":[],"modified":"2025-02-28"}'
     first = docs_frame(spark, [("Go", "2025-02-28", "a.json", good), ("Go", "2025-02-28", "b.json", "{")])
@@ -151,6 +152,7 @@ def test_failed_build_records_failure(spark):
 
 
 def test_read_day_folders(spark, tmp_path):
+    # A day folder made up for the test, with names that must be skipped.
     root = tmp_path / "raw"
     day = root / "Go" / "2025" / "02" / "28"
     day.mkdir(parents=True)
@@ -166,6 +168,8 @@ def test_read_day_folders(spark, tmp_path):
 
 
 def test_archives_from_zip_files(spark, tmp_path):
+    # Archives made up for the test: members with odd names, an empty member,
+    # bytes that are not UTF-8, an empty archive and a truncated one.
     from advisory_lake.sources import archives
     good = tmp_path / "feeds" / "Go" / "2025-03-01" / "all.zip"
     good.parent.mkdir(parents=True)

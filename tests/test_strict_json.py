@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from advisory_lake.operators import validate
 
+# All documents below are made up for the test, many of them deliberately
+# malformed.
 DAY = "2025-02-28"
 GOOD = '{"id":"ADV-1","aliases":[],"affected":[],"modified":"2025-02-28T10:00:00Z"}'
 

@@ -89,3 +89,23 @@ def approx_top_packages(entries: DataFrame, min_share: float = 0.01, max_items:
     items = per_eco.select("ecosystem", "n", F.explode("top").alias("t"))
     return items.filter(F.col("t.count") >= F.col("n") * (0.75 * min_share)).select(
         "ecosystem", F.col("t.item").alias("package_name"), F.col("t.count").cast("double").alias("entries_estimate"))
+
+
+def fix_latency(entries: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Per advisory and affected package: the first batch date the advisory
+    listed the package, the first batch date one of its fix rows for that
+    package was built, and the days between (NULL while no fix is known).
+
+    Both dates are per-key minimums (map-side combined); the two small
+    results are joined on the key.
+    """
+    keys = ["vulnerability_id", "ecosystem", "package_name"]
+    seen = (entries.filter(F.col("package_name").isNotNull() & F.col("vulnerability_id").isNotNull())
+            .groupBy(*keys).agg(F.min("batch_date").alias("first_seen")))
+    fixed = (fixes.filter(F.col("package_name").isNotNull() & F.col("vulnerability_id").isNotNull())
+             .withColumn("batch_date", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
+                                                   F.col("day").cast("int")))
+             .groupBy(*keys).agg(F.min("batch_date").alias("first_fixed")))
+    joined = seen.join(fixed, [seen[k].eqNullSafe(fixed[k]) for k in keys], "left").select(
+        *[seen[k] for k in keys], "first_seen", "first_fixed")
+    return joined.withColumn("days_to_fix", F.date_diff("first_fixed", "first_seen").cast("int"))

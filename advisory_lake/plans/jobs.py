@@ -261,6 +261,10 @@ def first_fix_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packages.first_fix_seen(fixed_versions(spark, tables_dir))
 
 
+def fix_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packages.fix_latency(explode_affected(spark, tables_dir), fixed_versions(spark, tables_dir))
+
+
 def approx_distinct_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packages.approx_distinct_packages(explode_affected(spark, tables_dir))
 

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import brute_force as bf
 import pytest
@@ -258,3 +258,26 @@ def test_known_cvss_vectors():
     assert score_of("P", "H", "H", "R", "U", "N", "N", "N") == 0.0
     # impact 6.42 * (1 - 0.78**3) = 3.373; exploitability 8.22*0.62*0.77*0.85*0.62 = 2.068
     assert math.isclose(score_of("A", "L", "N", "R", "U", "L", "L", "L"), 5.5)
+
+
+def test_fix_latency(spark, tables_dir, valid):
+    seen = {}
+    for a in valid:
+        for e in a["affected"] or []:
+            name, eco, _ = bf.package_of(e)
+            if name is None or a["id"] is None:
+                continue
+            k = (a["id"], eco, name)
+            seen[k] = min(seen.get(k, a["batch_date"]), a["batch_date"])
+    fixed = {}
+    for (vid, name, eco, fv, _, y, m, d), _n in bf.fixed_versions(valid).items():
+        if name is None or vid is None:
+            continue
+        day = date(int(y), int(m), int(d))
+        k = (vid, eco, name)
+        fixed[k] = min(fixed.get(k, day), day)
+    expected = Counter()
+    for k, first in seen.items():
+        f = fixed.get(k)
+        expected[(*k, first, f, None if f is None else (f - first).days)] += 1
+    assert bag(jobs.fix_latency(spark, tables_dir)) == expected

@@ -291,3 +291,26 @@ def test_backfill_in_small_runs_equals_one_run(spark):
     small = daily.backfill(spark, docs, daily.Lake(storage.new_job_folder(spark, "bf_small")), days, documents_per_run=30)
     whole = daily.backfill(spark, docs, daily.Lake(storage.new_job_folder(spark, "bf_whole")), days)
     assert bag(small) == bag(whole)
+
+
+def test_ingest_from_day_folders_matches_table(spark, tmp_path):
+    from collections import defaultdict
+
+    from advisory_lake.sources.documents import read_day_folders
+    root = tmp_path / "landed"
+    groups = defaultdict(list)
+    for r in bf.documents(SMALL):
+        groups[(r["source"], r["batch_date"], r["file_name"])].append(r["body"])
+    written = Counter()
+    for (source, day, name), bodies in groups.items():
+        if len(bodies) != 1 or "/" in name or name.startswith((".", "_")) or bodies[0] == "":
+            continue
+        folder = root / source / f"{day:%Y}" / f"{day:%m}" / f"{day:%d}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(bodies[0].encode("utf-8"))
+        status, missing = bf.judge(bodies[0], day)
+        written[(source, day, name, status, None if missing is None else tuple(missing))] += 1
+    days = sorted({k[1] for k in groups})
+    docs = read_day_folders(spark, str(root), bf.enabled(SMALL), days)
+    lake = daily.Lake(storage.new_job_folder(spark, "day_folders"))
+    assert bag(daily.ingest_days(spark, docs, lake, days)) == written

@@ -127,13 +127,12 @@ def ingest_days(spark: SparkSession, documents: DataFrame, lake: Lake, days: Ite
     judged = validate.judge(todo.select(*cols), required, readable=readable)
     judged = judged.drop(validate.DOC).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        land_zones(spark, judged, lake, days)
+        written = land_zones(spark, judged, lake, days)
         report = judged.select("source", "batch_date", "file_name", "status", "missing_fields")
         sink.write_partitioned(report, lake.report, by=("batch_date",))
     finally:
         judged.unpersist()
-    stored = read_report(spark, lake).filter(F.col("batch_date").isin(days))
-    present = {r.batch_date for r in stored.select("batch_date").distinct().collect()}
+    present = {d for d, _, _ in written}
     sink.clear_days(spark, lake.report, [d for d in days if d not in present], REPORT_SCHEMA, ("batch_date",))
     return read_report(spark, lake).filter(F.col("batch_date").isin(days))
 
@@ -141,13 +140,14 @@ def ingest_days(spark: SparkSession, documents: DataFrame, lake: Lake, days: Ite
 ZONE_KEYS = ("batch_date", "source", "status")
 
 
-def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequence[date]) -> None:
+def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequence[date]) -> set[tuple]:
     """Write judged documents unchanged to ``zones/batch_date/source/status``.
 
     One dynamic-overwrite write replaces every (day, source, status) folder
     that receives documents; folders of the listed days that this run leaves
     without documents (a status that no longer occurs) are then replaced by
     empty ones, so each listed day holds exactly this run's documents.
+    Returns the (batch_date, source, status) keys written.
     """
     cols = ["file_name", "body"] + (["path"] if "path" in judged.columns else [])
     zone = judged.select(*cols, *ZONE_KEYS)
@@ -161,6 +161,7 @@ def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequenc
             if (d, source, status) not in written:
                 folder = f"{sink.day_folder(lake.zones, d, ('batch_date',))}/source={source}/status={status}"
                 empty.write.mode("overwrite").parquet(folder)
+    return written
 
 
 def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -267,12 +268,16 @@ def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 DOCUMENTS_PER_RUN = 50_000_000
 
 
-def plan_runs(documents: DataFrame, days: Sequence[date], limit: int = DOCUMENTS_PER_RUN) -> list[list[date]]:
-    """Split ``days`` into runs of consecutive dates holding at most ``limit``
-    documents each (a single larger day is a run of its own).  Only the
-    per-day counts come back to the driver: one small row per date."""
-    counts = {r.batch_date: r["count"] for r in
-              documents.filter(F.col("batch_date").isin(list(days))).groupBy("batch_date").count().collect()}
+def plan_runs(documents: DataFrame, days: Sequence[date] | None = None,
+              limit: int = DOCUMENTS_PER_RUN) -> list[list[date]]:
+    """Split ``days`` (default: every date present) into runs of consecutive
+    dates holding at most ``limit`` documents each (a single larger day is a
+    run of its own).  Only the per-day counts come back to the driver: one
+    small row per date."""
+    scoped = documents if days is None else documents.filter(F.col("batch_date").isin(list(days)))
+    counts = {r.batch_date: r["count"] for r in scoped.groupBy("batch_date").count().collect()}
+    if days is None:
+        days = sorted(counts)
     runs: list[list[date]] = []
     current: list[date] = []
     size = 0

@@ -355,8 +355,7 @@ def _built_lake(spark: SparkSession, tables_dir: str, job: str) -> tuple[daily.L
     """Ingest and build every batch date, in runs of bounded size."""
     lake = _lake(spark, job)
     docs = landed_documents(spark, tables_dir)
-    days = _days(docs)
-    for run in daily.plan_runs(docs, days):
+    for run in daily.plan_runs(docs):
         daily.ingest_days(spark, docs, lake, run)
         daily.build_days(spark, lake, run)
     summary = daily.read_summary(spark, lake).drop("run_id", "finished_at")

@@ -75,7 +75,7 @@ def missing_sources(archives: DataFrame, feed_sources: DataFrame, max_feeds: int
     The enabled feed names form a short configuration list; it is checked to
     be bounded and expanded per date with a generator rather than a join.
     """
-    feeds = [r.source for r in enabled_sources(feed_sources).limit(max_feeds + 1).collect()]
+    feeds = sorted({r.source for r in enabled_sources(feed_sources).limit(max_feeds + 1).collect()})
     if len(feeds) > max_feeds:
         raise ValueError(f"more than {max_feeds} enabled feeds")
     present = with_batch_date(archives.select("source", "modification_time")).select("batch_date", "source").distinct()

@@ -20,8 +20,10 @@ DOCUMENT_SUFFIX = ".json"
 
 
 def enabled_sources(feed_sources: DataFrame) -> DataFrame:
-    """Names of the feeds that daily loads fetch."""
-    return feed_sources.filter(F.col("enabled")).select("source").distinct()
+    """Names of the feeds that daily loads fetch.  Used as the right side of
+    semi and anti joins, where a repeated name changes nothing, so no
+    distinct (and no shuffle) is needed."""
+    return feed_sources.filter(F.col("enabled")).select("source")
 
 
 def configured_documents(files: DataFrame, feed_sources: DataFrame) -> DataFrame:

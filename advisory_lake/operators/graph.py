@@ -98,3 +98,26 @@ def cluster_fixes(clusters: DataFrame, fixes: DataFrame) -> DataFrame:
     keys = ["cluster", "package_name", "ecosystem", "fixed_version"]
     return (keyed.select(*keys, "vulnerability_id").distinct()
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("advisories")))
+
+
+def alias_conflicts(aliases: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Advisories that name the same alias but report different fixed versions
+    for the same package.
+
+    ``aliases`` has (alias, vulnerability_id) pairs; ``fixes`` is the fix table.
+    Each advisory's fixes for a package become one sorted set (bounded by that
+    advisory's own fix rows).  For every (alias, ecosystem, package) whose
+    advisories carry more than one distinct set, one row per advisory: alias,
+    ecosystem, package_name, vulnerability_id, fixed_versions.
+    """
+    keys = ["alias", "ecosystem", "package_name"]
+    per_advisory = (fixes.filter(F.col("package_name").isNotNull())
+                    .select("vulnerability_id", "ecosystem", "package_name", "fixed_version").distinct()
+                    .groupBy("vulnerability_id", "ecosystem", "package_name")
+                    .agg(F.array_sort(F.collect_list("fixed_version")).alias("fixed_versions")))
+    named = aliases.select("alias", "vulnerability_id").distinct().join(per_advisory, "vulnerability_id")
+    digest = F.sha2(F.to_json("fixed_versions"), 256)
+    variety = (named.groupBy(*keys).agg(F.count_distinct(digest).alias("sets"))
+               .filter(F.col("sets") > 1).select(*keys))
+    cond = [named[k].eqNullSafe(variety[k]) for k in keys]
+    return named.join(variety, cond, "left_semi").select(*keys, "vulnerability_id", "fixed_versions")

@@ -307,6 +307,10 @@ def cluster_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.cluster_fixes(alias_clusters(spark, tables_dir), fixed_versions(spark, tables_dir))
 
 
+def alias_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.alias_conflicts(alias_index(spark, tables_dir), fixed_versions(spark, tables_dir))
+
+
 def near_duplicate_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_advisories(valid_advisories(spark, tables_dir))
 

@@ -109,3 +109,52 @@ def test_severity_from_text_beats_majority(spark):
                 hits += r.predicted_rating == label
     assert total > 0
     assert hits / total >= majority + 0.05
+
+
+def test_alias_conflicts(spark, tables_dir, valid):
+    fix_sets = defaultdict(set)
+    for (vid, name, eco, fv, *_), _n in bf.fixed_versions(valid).items():
+        if name is not None:
+            fix_sets[(vid, eco, name)].add(fv)
+    named = defaultdict(set)
+    for a in valid:
+        for al in a["aliases"] or []:
+            if al is not None:
+                named[al].add(a["id"])
+    expected = Counter()
+    for al, ids in named.items():
+        groups = defaultdict(dict)
+        for (vid, eco, name), fvs in fix_sets.items():
+            if vid in ids:
+                groups[(eco, name)][vid] = tuple(sorted(fvs))
+        for (eco, name), per in groups.items():
+            if len(set(per.values())) > 1:
+                for vid, fvs in per.items():
+                    expected[(al, eco, name, vid, fvs)] += 1
+    assert bag(jobs.alias_conflicts(spark, tables_dir)) == expected
+
+
+def test_alias_conflicts_on_made_up_rows(spark):
+    from advisory_lake.operators import graph
+    # Advisories and fixes made up for the test.
+    aliases = spark.createDataFrame(
+        [("CVE-1", "A"), ("CVE-1", "B"), ("CVE-1", "C"), ("CVE-2", "A"), ("CVE-2", "D")],
+        "alias string, vulnerability_id string")
+    fixes = spark.createDataFrame(
+        [("A", "pkg", "npm", "1.0", None, "2025", "02", "28"),
+         ("A", "pkg", "npm", "1.0", None, "2025", "03", "01"),
+         ("B", "pkg", "npm", "1.0", None, "2025", "02", "28"),
+         ("C", "pkg", "npm", "2.0", None, "2025", "02", "28"),
+         ("D", "pkg", "npm", "1.0", None, "2025", "02", "28"),
+         ("A", "other", None, "3", None, "2025", "02", "28"),
+         ("D", "other", None, "4", None, "2025", "02", "28")],
+        "vulnerability_id string, package_name string, ecosystem string, fixed_version string, "
+        "introduced_version string, year string, month string, day string")
+    got = bag(graph.alias_conflicts(aliases, fixes))
+    assert got == Counter({
+        ("CVE-1", "npm", "pkg", "A", ("1.0",)): 1,
+        ("CVE-1", "npm", "pkg", "B", ("1.0",)): 1,
+        ("CVE-1", "npm", "pkg", "C", ("2.0",)): 1,
+        ("CVE-2", None, "other", "A", ("3",)): 1,
+        ("CVE-2", None, "other", "D", ("4",)): 1,
+    })

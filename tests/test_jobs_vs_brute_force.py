@@ -248,3 +248,69 @@ def test_version_changes(spark, tables_dir, valid):
             changed = tuple(k for k in fields if prev[2].get(k) != cur[2].get(k))
             expected[(vid, cur[1], prev[1], changed)] += 1
     assert bag(jobs.version_changes(spark, tables_dir)) == expected
+
+
+def test_simple_counts_and_projections(spark, tables_dir, valid):
+    assert bag(jobs.schema_version_counts(spark, tables_dir)) == Counter(
+        {(s, v, n): 1 for (s, v), n in Counter((a["source"], a["schema_version"]) for a in valid).items()})
+    assert bag(jobs.withdrawn_advisories(spark, tables_dir)) == Counter(
+        (a["id"], a["source"], a["batch_date"], a["withdrawn"]) for a in valid if a["withdrawn"] is not None)
+    assert bag(jobs.record_count(spark, tables_dir)) == Counter(
+        {(d, n): 1 for d, n in Counter(a["batch_date"] for a in valid).items()})
+    assert bag(jobs.stamp_batch_date(spark, tables_dir)) == Counter(
+        (a["id"], a["batch_date"], *bf.stamps(a["batch_date"])) for a in valid)
+    events = Counter()
+    for a in valid:
+        for ei, e, ri, r, vi, ev in bf.events(a):
+            name, eco, _ = bf.package_of(e)
+            ev = ev or {}
+            events[(a["id"], name, eco, ev.get("fixed"), ev.get("introduced"))] += 1
+    assert bag(jobs.event_columns(spark, tables_dir)) == events
+
+
+def test_text_level_checks(spark, tables_dir):
+    parses = Counter()
+    required = Counter()
+    on_day = Counter()
+    for r in bf.documents(tables_dir):
+        key = (r["source"], r["batch_date"], r["file_name"])
+        try:
+            d = bf.strict_loads(r["body"])
+            ok = True
+        except bf.Invalid:
+            ok = False
+        parses[(*key, ok)] += 1
+        if ok and isinstance(d, dict):
+            required[(*key, tuple(k for k in bf.REQUIRED if k not in d))] += 1
+            m = d.get("modified")
+            if isinstance(m, str) and m.split("T")[0] == r["batch_date"].isoformat():
+                on_day[(*key, m)] += 1
+    assert bag(jobs.reject_corrupt(spark, tables_dir)) == parses
+    assert bag(jobs.require_fields(spark, tables_dir)) == required
+    assert bag(jobs.modified_on_day(spark, tables_dir)) == on_day
+
+
+def test_day_scan_and_single_lookups(spark, tables_dir, valid):
+    from datetime import date
+    day = date(2025, 2, 28)
+    expected = Counter((a["source"], a["file_name"], a["body"]) for a in valid if a["batch_date"] == day)
+    assert bag(jobs.day_scan(spark, tables_dir)) == expected
+    some = next(a for a in valid if a["id"] is not None and a["aliases"])
+    alias = next(al for al in some["aliases"] if al is not None)
+    by_id = Counter((a["id"], a["summary"], a["details"], a["modified"]) for a in valid if a["id"] == some["id"])
+    assert bag(jobs.lookup_by_id(spark, tables_dir, some["id"])) == by_id
+    by_alias = Counter((a["id"], a["summary"], a["details"], a["modified"]) for a in valid
+                       if a["id"] == alias or alias in (a["aliases"] or []))
+    assert bag(jobs.lookup_by_alias(spark, tables_dir, alias)) == by_alias
+
+
+def test_sql_views(spark, tables_dir, valid):
+    fixes = bf.fixed_versions(valid)
+    by_key = defaultdict(list)
+    for (vid, name, eco, fv, intro, y, m, d), n in fixes.items():
+        by_key[(vid, y, m, d)].extend([fv] * n)
+    expected = Counter()
+    for a in valid:
+        for fv in by_key.get((a["id"], *bf.stamps(a["batch_date"])), []):
+            expected[(a["id"], a["modified"], fv)] += 1
+    assert bag(jobs.sql_views(spark, tables_dir)) == expected

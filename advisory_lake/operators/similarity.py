@@ -3,34 +3,67 @@
 1. Each valid document's ``details`` becomes a set of hashed 5-word shingles.
 2. Identical shingle sets are collapsed to one *text* (keyed by a hash of the
    sorted set), so repeated copies of an advisory cost nothing further.
-3. Every text gets ``bands * rows`` MinHash values; texts sharing all values
-   of one band become candidate pairs through an equi-join on the band.
+3. Every text gets ``bands * rows`` MinHash values (a vectorised numpy UDF);
+   texts sharing all values of one band become candidate pairs through an
+   equi-join on the band.
 4. Candidates are verified with the exact Jaccard index of their shingle
    sets, then mapped back to advisory ids; an id pair keeps the highest
    index over its texts.
 
-With 16 bands of 4 rows a pair at Jaccard 0.9 is a candidate with
-probability above 0.99999, and verification is exact, so no pair below the
-report threshold is returned.
+With 16 bands of 6 rows a pair at Jaccard 0.9 is a candidate with
+probability 1 - 6e-6, while only about 22% of pairs at Jaccard 0.5 (and 1% at
+0.3) are, which keeps the candidate pairs of feeds with shared boilerplate
+down; verification is exact, so no pair below the report threshold is
+returned.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisory_lake.functions.text import word_shingles, words
 
 BANDS = 16
-ROWS = 4
+ROWS = 6
+
+
+def minhash_signatures(k: int):
+    """A vectorised UDF giving ``k`` MinHash values per set of 64-bit shingle
+    hashes: the minimum over the set of a splitmix64 mix of each hash with
+    each of ``k`` fixed seeds, computed by numpy for all seeds at once.
+
+    Everything the UDF needs is defined inside it, so it ships to the Python
+    workers by value.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def signature(sets: pd.Series) -> pd.Series:
+        import numpy
+
+        seeds = numpy.arange(1, k + 1, dtype=numpy.uint64) * numpy.uint64(0x9E3779B97F4A7C15)
+
+        def one(values):
+            h = numpy.asarray(values, dtype=numpy.int64).view(numpy.uint64)[:, None] ^ seeds[None, :]
+            with numpy.errstate(over="ignore"):
+                h = (h ^ (h >> numpy.uint64(30))) * numpy.uint64(0xBF58476D1CE4E5B9)
+                h = (h ^ (h >> numpy.uint64(27))) * numpy.uint64(0x94D049BB133111EB)
+                h = h ^ (h >> numpy.uint64(31))
+            return h.min(axis=0).view(numpy.int64)
+
+        return pd.Series([one(v) for v in sets])
+
+    return signature
 
 
 def text_signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
     """Distinct (vulnerability_id, text_key) pairs and, per text, its sorted
-    shingle-hash set and ``bands * rows`` MinHash values ``m0, m1, ...``.
+    shingle-hash set and ``bands * rows`` MinHash values (``signature``).
 
-    The MinHash values are plain ``min`` aggregates over the exploded
-    shingles, so they run in generated code and combine map-side.
+    Hundreds of minima per text are too wide for generated code, so they are
+    computed by a vectorised UDF: numpy mixes each text's hash array with
+    all seeds at once, in Arrow batches, on the partitions Spark assigns.
     """
     split = docs.select(F.col("id").alias("vulnerability_id"), words(F.col("details")).alias("words"))
     hashed = split.select(
@@ -41,11 +74,7 @@ def text_signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> tu
     keyed = hashed.withColumn("text_key", F.xxhash64("shingles"))
     pairs = keyed.select("vulnerability_id", "text_key").distinct()
     texts = keyed.groupBy("text_key").agg(F.any_value("shingles").alias("shingles"))
-    k = bands * rows
-    mins = (texts.select("text_key", F.explode("shingles").alias("h"))
-            .groupBy("text_key")
-            .agg(*[F.min(F.xxhash64(F.col("h"), F.lit(j))).alias(f"m{j}") for j in range(k)]))
-    return pairs, texts.join(mins, "text_key")
+    return pairs, texts.withColumn("signature", minhash_signatures(bands * rows)(F.col("shingles")))
 
 
 def near_duplicate_advisories(docs: DataFrame, threshold: float = 0.8,
@@ -53,7 +82,7 @@ def near_duplicate_advisories(docs: DataFrame, threshold: float = 0.8,
     """Pairs of distinct ids (id_a < id_b) whose details are near copies:
     id_a, id_b and jaccard, the highest Jaccard index over their texts."""
     pairs, texts = text_signatures(docs, bands, rows)
-    buckets = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]) for b in range(bands)])
+    buckets = F.array(*[F.xxhash64(F.slice(F.col("signature"), b * rows + 1, rows)) for b in range(bands)])
     band_keys = texts.select("text_key", F.posexplode(buckets).alias("band", "bucket"))
     a = band_keys.select(F.col("text_key").alias("ta"), "band", "bucket")
     b = band_keys.select(F.col("text_key").alias("tb"), "band", "bucket")

@@ -47,7 +47,7 @@ def held_out(vulnerability_id) -> F.Column:
 
 
 def severity_from_text(advisories: DataFrame, num_features: int = 1 << 16, max_iter: int = 30,
-                       reg_param: float = 0.01) -> DataFrame:
+                       reg_param: float = 0.1) -> DataFrame:
     """Predict each valid document's CVSS v3 rating from its summary and details.
 
     A Spark ML pipeline (tokenizer, hashed term frequencies, IDF, multinomial

@@ -84,9 +84,12 @@ def test_near_duplicates_meet_bounds(spark, tables_dir, valid):
         assert abs(j - best[pair]) <= 0.1 * best[pair]
 
 
-def test_severity_from_text_beats_majority(spark):
-    rows = jobs.severity_from_text(spark, MEDIUM).collect()
-    valid = bf.valid_advisories(MEDIUM)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_severity_from_text_beats_majority(spark, scale):
+    from conftest import DATA
+    tables = str(DATA / scale)
+    rows = jobs.severity_from_text(spark, tables).collect()
+    valid = bf.valid_advisories(tables)
     assert len(rows) == len(valid)
     rated = {}
     for a in valid:

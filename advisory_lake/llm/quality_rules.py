@@ -14,6 +14,8 @@ those counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,34 +61,49 @@ def text_counts(documents: DataFrame) -> DataFrame:
     parts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
         F.col("source").cast("string").alias("source"),
-        F.filter(F.split(text, WHITE), lambda w: w != "").alias("_words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("_lines"),
-        F.regexp_replace(text, MARKS, "").alias("_marks"))
-    # The outer transform binds the array of word hashes to a lambda variable,
-    # which is cheaper to index than a column.
-    hashed = F.transform(F.array(F.transform("_words", lambda w: F.xxhash64(w))), lambda words: F.transform(
-        words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])))[0]
-    n = F.size("_words")
-    parts = parts.withColumn("_windows", F.slice(hashed, 1, F.greatest(n - (WINDOW - 1), F.lit(0))))
-    # Sorting brings equal windows together; most texts have none and skip it.
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    parts = parts.withColumn("_sorted", F.when(repeats, F.array_sort(
-        F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-
-    def has_equal(x: Column, k: Column) -> Column:
-        return (x["h"].eqNullSafe(F.get("_sorted", k - 1)["h"])) | (x["h"].eqNullSafe(F.get("_sorted", k + 1)["h"]))
-
-    parts = parts.withColumn("_at", F.array_sort(F.transform(F.filter("_sorted", has_equal), lambda x: x["i"])))
-    covered = F.aggregate(
-        F.transform("_at", lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get("_at", k + 1) - i, F.lit(WINDOW)))),
-        F.lit(0), lambda total, x: total + x)
+        _let(F.filter(F.split(text, WHITE), lambda w: w != ""), lambda words: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _let(F.transform(words, lambda w: F.xxhash64(w)), _windows).alias("windows"))).alias("_w"),
+        _let(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)),
+             lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")).alias("n_dup_lines"),
+        _let(F.regexp_replace(text, MARKS, ""), lambda marks: F.struct(
+            F.length(F.regexp_replace(marks, r"[\p{Lu}!?]+", "")).cast("long").alias("n_symbols"),
+            F.length(marks).cast("long").alias("n_marks"))).alias("_m"))
     return parts.select(
-        "doc_id", "lang", "source", n.cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("_marks", r"[\p{Lu}!?]+", "")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.length("_marks").cast("long").alias("n_marks"))
+        "doc_id", "lang", "source", "_w.n_words", "_w.word_chars", "_m.n_symbols", "n_dup_lines",
+        _let(F.col("_w.windows"), _repeated_words).alias("n_repeat_words"), "_m.n_marks")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once and bound to a lambda
+    variable, which is cheaper than a column between two projections."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _windows(hashes: Column) -> Column:
+    """Hash of every run of WINDOW words, from the words' hashes."""
+    each = F.transform(hashes, lambda w, i: F.xxhash64(w, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
+    return F.slice(each, F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
+
+
+def _repeated_words(windows: Column) -> Column:
+    """Words covered by windows that occur twice or more.  Sorting brings equal
+    windows together; most texts have none and skip it."""
+
+    def covered(at: Column) -> Column:
+        return F.aggregate(
+            F.transform(at, lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(at, k + 1) - i, F.lit(WINDOW)))),
+            F.lit(0), lambda total, x: total + x)
+
+    def repeats(ordered: Column) -> Column:
+        return F.sort_array(F.transform(F.filter(ordered, lambda x, k: (
+            x["h"].eqNullSafe(F.get(ordered, k - 1)["h"]) | x["h"].eqNullSafe(F.get(ordered, k + 1)["h"]))),
+            lambda x: x["i"]))
+
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                  _let(_let(ordered, repeats), covered)).otherwise(0).cast("long")
 
 
 def base_failed() -> Column:

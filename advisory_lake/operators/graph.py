@@ -15,30 +15,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advisory_lake.plans.storage import materialize
-
-MAX_ROUNDS = 100
+from advisory_lake.plans.storage import Steps
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, steps: Steps) -> DataFrame:
     """Link every neighbour larger than u to the smallest node around u."""
     e2 = _both_ways(edges)
-    smallest = e2.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = steps.save(e2.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
     out = e2.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _canonical(out)
+    return steps.save(_canonical(out), "large")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, steps: Steps) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    e2 = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    smallest = e2.groupBy("u").agg(F.min("v").alias("m"))
-    out = (e2.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    down = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    smallest = steps.save(down.groupBy("u").agg(F.min("v").alias("m")), "smallest")
+    out = (down.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
            .unionByName(smallest.select("u", F.col("m").alias("v"))))
-    return _canonical(out)
+    return steps.save(_canonical(out), "edges")
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -48,38 +46,38 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two canonical edge sets are equal, in one full outer join."""
-    diff = (a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"], "full_outer")
-            .filter(F.col("_a").isNull() | F.col("_b").isNull()))
-    return diff.isEmpty()
+def _digest(edges: DataFrame) -> tuple:
+    """Count and order-free checksum of a canonical edge set."""
+    total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), total).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scratch: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """node, cluster (smallest node of its component in binary text order)
+def connected_components(nodes: DataFrame, edges: DataFrame, scratch: str) -> DataFrame:
+    """node, cluster (smallest node of its component; text in binary order)
     and size (nodes in the component).
 
     ``nodes`` has a ``node`` column; ``edges`` has ``u`` and ``v``.  Nodes
     without edges are components of their own.  ``scratch`` is a folder owned
     by the caller for lineage cuts when no checkpoint folder is configured.
+
+    The grouped minimums are written out before they are joined.  Both sides
+    of each join are then plain scans, which lets adaptive execution spread a
+    node of very high degree, or a component holding a large share of all
+    nodes, over several tasks.
     """
-    current = materialize(_canonical(edges), scratch)
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)), scratch)
-        unchanged = _same_edges(current, nxt)
-        current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    steps = Steps(nodes.sparkSession, scratch)
+    current = steps.save(_canonical(edges), "edges")
+    before, now = None, _digest(current)
+    while now != before and now[0]:
+        current = _small_star(_large_star(current, steps), steps)
+        before, now = now, _digest(current)
     # Converged edges form stars around each component's smallest node.
-    pointers = current.select(F.col("v").alias("node"), F.col("u").alias("cluster"))
-    labelled = (nodes.select("node").distinct()
-                .join(pointers.groupBy("node").agg(F.min("cluster").alias("cluster")), "node", "left")
-                .select("node", F.coalesce("cluster", "node").alias("cluster")))
-    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "cluster").select("node", "cluster", "size")
+    sizes = steps.save(current.groupBy("u").agg((F.count(F.lit(1)) + 1).alias("size")), "sizes")
+    members = current.join(sizes, "u").select(F.col("v").alias("node"), F.col("u").alias("cluster"), "size")
+    linked = steps.save(members.unionByName(sizes.select(F.col("u").alias("node"), F.col("u").alias("cluster"), "size")), "linked")
+    steps.drop("smallest", "large", "edges", "sizes")
+    return (nodes.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("cluster", "node").alias("cluster"), F.coalesce("size", F.lit(1)).alias("size")))
 
 
 def alias_graph(advisories: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,3 +50,31 @@ def materialize(df: DataFrame, scratch: str) -> DataFrame:
     path = f"{base.rstrip('/')}/advisory-lake-step-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Steps:
+    """Tables an iterative job writes to cut its lineage, by name.
+
+    Saving under a name again removes the table saved before under that name,
+    so a long iteration holds one copy of its state.  Only folders made by the
+    same object are removed, and only after the newer table is complete.
+    """
+
+    def __init__(self, spark: SparkSession, scratch: str):
+        self._spark = spark
+        self._base = (checkpoint_dir(spark) or scratch).rstrip("/")
+        self._paths: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self._base}/advisory-lake-step-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.drop(name)
+        self._paths[name] = path
+        return self._spark.read.parquet(path)
+
+    def drop(self, *names: str) -> None:
+        jvm, conf = self._spark._jvm, self._spark._jsc.hadoopConfiguration()
+        for name in names:
+            if old := self._paths.pop(name, None):
+                path = jvm.org.apache.hadoop.fs.Path(old)
+                path.getFileSystem(conf).delete(path, True)

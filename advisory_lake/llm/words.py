@@ -78,6 +78,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes; equal spans have equal hashes wherever they
+    stand."""
+    n = len(data)
+    up, down = _power_tables(n + 1)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
 def words_of(texts: pa.Array) -> Words:
     data, at = text_bytes(texts)
     n = len(data)
@@ -94,11 +104,7 @@ def words_of(texts: pa.Array) -> Words:
     ends = at[1:][at[1:] > 0] - 1
     last[ends] = inside[ends]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _power_tables(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
-    hashed = mix((total[end] - total[start]) * down[start])
-    return Words(np.searchsorted(at, start, "right") - 1, hashed, start, end)
+    return Words(np.searchsorted(at, start, "right") - 1, span_hashes(data, start, end), start, end)
 
 
 def spans(rows: np.ndarray, n_rows: int) -> np.ndarray:

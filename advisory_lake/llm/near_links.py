@@ -24,13 +24,13 @@ MORE_LEADERS = 8
 def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach: float) -> DataFrame:
     """Pairs (u, v) of items at most ``reach`` apart.
 
-    ``members`` has (bucket, item), without repeats.  ``measure`` takes pairs
+    ``members`` has (bucket, item).  ``measure`` takes pairs
     (a, b) and adds their ``distance``, a metric.  Every two items that share a
     bucket and are within reach of each other end up connected: by a link, or
     through a leader that both are linked with.
     """
     shared = members.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).filter("a < b")
-    left = saved(members.join(saved(shared.select("bucket")), "bucket"))
+    left = saved(members.join(saved(shared.select("bucket")), "bucket").distinct())
     found = []
     leaders_each = 1
     while not left.isEmpty():

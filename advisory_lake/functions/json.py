@@ -17,6 +17,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -77,8 +78,44 @@ def string_member(doc: Column, key: str) -> Column:
 
 def typed_member(doc: Column, key: str, type_ddl: str) -> Column:
     """Member ``key`` read as ``type_ddl``; NULL when absent or not castable.
-    Nested members of the wrong type become NULL individually."""
-    return F.try_variant_get(doc, key_path(key), type_ddl)
+
+    Nested members of the wrong type become NULL individually: a text is only
+    read from a JSON string, never from a number or a truth value.  Values of
+    FREE_FORM objects are the exception and keep their JSON text.
+    """
+    kind = T.DataType.fromDDL(type_ddl)
+    return _only_strings(F.try_variant_get(doc, key_path(key), _with_variants(kind).simpleString()), kind)
+
+
+#: Objects whose values may have any type.
+FREE_FORM = ("database_specific",)
+
+
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """``kind`` with texts as VARIANT, which keeps their JSON type."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(kind.keyType, _with_variants(kind.valueType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([f if f.name in FREE_FORM else T.StructField(f.name, _with_variants(f.dataType)) for f in kind])
+    return kind
+
+
+def _only_strings(value: Column, kind: T.DataType) -> Column:
+    """Back to ``kind``: JSON strings as text, other values in their place NULL."""
+    if isinstance(kind, T.StringType):
+        return as_string(value)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _only_strings(x, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, x: _only_strings(x, kind.valueType))
+    if isinstance(kind, T.StructType):
+        fields = [(value[f.name] if f.name in FREE_FORM else _only_strings(value[f.name], f.dataType)).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 def object_keys(value: Column) -> Column:

@@ -73,6 +73,12 @@ class Lake:
     def zones(self) -> str:
         return f"{self.root}/zones"
 
+    @property
+    def archive_zones(self) -> str:
+        """Documents from archives, apart from loose files: each kind of run
+        replaces only what runs of its kind have written."""
+        return f"{self.root}/archive_zones"
+
     @property
     def report(self) -> str:
         return f"{self.root}/validation_report"
@@ -127,7 +133,7 @@ def ingest_days(spark: SparkSession, documents: DataFrame, lake: Lake, days: Ite
     judged = validate.judge(todo.select(*cols), required, readable=readable)
     judged = judged.drop(validate.DOC).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = land_zones(spark, judged, lake, days)
+        written = land_zones(spark, judged, lake.zones, days)
         report = judged.select("source", "batch_date", "file_name", "status", "missing_fields")
         sink.write_partitioned(report, lake.report, by=("batch_date",))
     finally:
@@ -140,8 +146,9 @@ def ingest_days(spark: SparkSession, documents: DataFrame, lake: Lake, days: Ite
 ZONE_KEYS = ("batch_date", "source", "status")
 
 
-def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequence[date]) -> set[tuple]:
-    """Write judged documents unchanged to ``zones/batch_date/source/status``.
+def land_zones(spark: SparkSession, judged: DataFrame, zones: str, days: Sequence[date]) -> set[tuple]:
+    """Write judged documents unchanged to ``batch_date/source/status`` folders
+    under ``zones``.
 
     One dynamic-overwrite write replaces every (day, source, status) folder
     that receives documents; folders of the listed days that this run leaves
@@ -151,15 +158,15 @@ def land_zones(spark: SparkSession, judged: DataFrame, lake: Lake, days: Sequenc
     """
     cols = ["file_name", "body"] + (["path"] if "path" in judged.columns else [])
     zone = judged.select(*cols, *ZONE_KEYS)
-    sink.write_partitioned(zone, lake.zones, by=ZONE_KEYS, spread_keys=("batch_date", "source"))
+    sink.write_partitioned(zone, zones, by=ZONE_KEYS, spread_keys=("batch_date", "source"))
     written = {(r.batch_date, r.source, r.status)
                for r in judged.select(*ZONE_KEYS).distinct().collect()}
     data_schema = T.StructType([f for f in ZONE_SCHEMA.fields if f.name not in ZONE_KEYS])
     empty = spark.createDataFrame([], data_schema)
     for d in days:
-        for source, status in sink.leaf_folders(spark, sink.day_folder(lake.zones, d, ("batch_date",))):
+        for source, status in sink.leaf_folders(spark, sink.day_folder(zones, d, ("batch_date",))):
             if (d, source, status) not in written:
-                folder = f"{sink.day_folder(lake.zones, d, ('batch_date',))}/source={source}/status={status}"
+                folder = f"{sink.day_folder(zones, d, ('batch_date',))}/source={source}/status={status}"
                 empty.write.mode("overwrite").parquet(folder)
     return written
 
@@ -172,11 +179,14 @@ def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All landed documents: source, batch_date, file_name, status, body."""
-    if not sink.path_exists(spark, lake.zones):
-        return spark.createDataFrame([], ZONE_SCHEMA).select("source", "batch_date", "file_name", "status", "body")
-    return spark.read.schema(ZONE_SCHEMA).option("basePath", lake.zones).parquet(lake.zones).select(
-        "source", "batch_date", "file_name", "status", "body")
+    """All landed documents, loose or from archives: source, batch_date,
+    file_name, status, body."""
+    landed = spark.createDataFrame([], ZONE_SCHEMA)
+    stores = [zones for zones in (lake.zones, lake.archive_zones) if sink.path_exists(spark, zones)]
+    for k, zones in enumerate(stores):
+        found = spark.read.schema(ZONE_SCHEMA).option("basePath", zones).parquet(zones)
+        landed = landed.unionByName(found) if k else found
+    return landed.select("source", "batch_date", "file_name", "status", "body")
 
 
 def validated_documents(spark: SparkSession, lake: Lake, days: Iterable[date]) -> DataFrame:

@@ -55,12 +55,16 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
     members = arch.archive_members(enabled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         verdicts = archive_verdicts(members)
-        days = sorted(r.batch_date for r in members.select("batch_date").distinct().collect())
+        listed = arch.with_batch_date(enabled.select("source", "modification_time"))
+        days = sorted(r.batch_date for r in listed.select("batch_date").distinct().collect())
 
         docs = verdicts.filter(F.col("status") != arch.BAD_ARCHIVE)
-        land_zones(spark, docs, lake, days)
+        land_zones(spark, docs, lake.archive_zones, days)
         report = verdicts.select("path", "source", "file_name", "status", "missing_fields", "batch_date")
         sink.write_partitioned(report, f"{lake.root}/archive_report", by=("batch_date",))
+        reported = {r.batch_date for r in report.select("batch_date").distinct().collect()}
+        sink.clear_days(spark, f"{lake.root}/archive_report", [d for d in days if d not in reported],
+                        ARCHIVE_REPORT_SCHEMA, ("batch_date",))
         missing = arch.missing_sources(archives, feed_sources)
         sink.write_partitioned(missing, f"{lake.root}/missing_sources", by=("batch_date",))
     finally:

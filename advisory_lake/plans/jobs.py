@@ -28,7 +28,7 @@ from advisory_lake.operators import (
     validate,
 )
 from advisory_lake.plans import current, daily, ingestion, storage
-from advisory_lake.plans.joins import semi_join_small, spread
+from advisory_lake.plans.joins import semi_join_small
 from advisory_lake.schema import FIXED_VERSIONS, VULNERABILITIES
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives, documents, tables
@@ -44,7 +44,7 @@ def landed_documents(spark: SparkSession, tables_dir: str, days: list[date] | No
     files = tables.advisory_files(spark, tables_dir)
     if days is not None:
         files = files.filter(F.col("batch_date").isin(list(days)))
-    return spread(documents.configured_documents(files, tables.feed_sources(spark, tables_dir)))
+    return documents.configured_documents(files, tables.feed_sources(spark, tables_dir))
 
 
 def valid_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = tables.feed_sources(spark, tables_dir)
     listed = semi_join_small(files.filter(F.col("file_name").endswith(documents.DOCUMENT_SUFFIX)),
                              feeds.select("source"), "source")
-    judged = validate.judge(spread(listed).select("source", "batch_date", "body"))
+    judged = validate.judge(listed.select("source", "batch_date", "body"))
     return profile.source_freshness(feeds, judged, files)
 
 

@@ -32,14 +32,6 @@ def semi_join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Colu
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer
-    partitions than there are cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which leaves the per-document JSON work on one core.  Large inputs already
-    arrive in many splits and pass through unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor)
+    """Round-robin ``df`` over the cluster, for rows that one task produced
+    from few large inputs, such as the members of an archive."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * factor)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def missing_sources(archives: DataFrame, feed_sources: DataFrame, max_feeds: int
 class ExpandArchive:
     """One row per file member of a zip archive; one error row when the
     archive's directory cannot be read.  Member bytes are decoded as strict
-    UTF-8; undecodable members have a NULL body."""
+    UTF-8; undecodable and damaged members have a NULL body."""
 
     def eval(self, content: bytes):
         try:
@@ -100,7 +101,7 @@ class ExpandArchive:
         for m in members:
             try:
                 data = archive.read(m)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError):
+            except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
                 yield m.filename, None, m.file_size, None
                 continue
             try:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from advisory_lake.operators import flatten, history, validate
 from advisory_lake.plans import daily
@@ -30,10 +31,6 @@ from advisory_lake.schema import ADVISORY_FILES
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources.documents import DOCUMENT_SUFFIX, enabled_sources
 
-# Copies of one landing carry the same landing time and the stream is read
-# in landing order, so state for a landing can be dropped once the stream
-# has moved this far past it.
-DEDUP_DELAY = "1 day"
 
 
 @dataclass(frozen=True)
@@ -119,21 +116,36 @@ def stream_status_counts(spark: SparkSession, landing: str, feed_sources: DataFr
 
 
 def stream_dedup_landings(spark: SparkSession, landing: str, folders: StreamFolders,
-                          max_files_per_trigger: int = 1, delay: str = DEDUP_DELAY) -> DataFrame:
+                          max_files_per_trigger: int = 1) -> DataFrame:
     """Each distinct landing once, whether its copies arrive in one
-    micro-batch or several.  Deduplication state holds a SHA-256 of the body
-    instead of the body and is dropped once the landing-time watermark passes
-    it (landings without a time are few and kept)."""
-    stream = read_landing(spark, landing, max_files_per_trigger).withColumn("body_sha", F.sha2("body", 256))
-    unique = (stream.withWatermark("arrived_at", delay)
-              .dropDuplicates(["source", "batch_date", "file_name", "arrived_at", "body_sha"])
-              .drop("body_sha"))
+    micro-batch or several, and in whatever order files are read.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folders.output}/landings/batch_id={batch_id}")
+    Every stored landing carries a digest of its columns and is partitioned by
+    its landing date.  A micro-batch is compared with the digests of the dates
+    it holds only (landings without a time have a partition of their own).  A
+    micro-batch that is replayed ignores and replaces what it wrote before.
+    """
+    stored = f"{folders.output}/landings"
+    columns = ADVISORY_FILES.fieldNames()
+    schema = T.StructType([*ADVISORY_FILES.fields, T.StructField("digest", T.StringType()),
+                           T.StructField("batch_id", T.LongType()), T.StructField("landed_on", T.DateType())])
+    digest = F.sha2(F.to_json(F.struct("source", "batch_date", "file_name", "body", F.unix_micros("arrived_at").alias("at"))), 256)
 
-    _run(unique.writeStream.foreachBatch(write), folders)
-    return spark.read.parquet(f"{folders.output}/landings").select(*ADVISORY_FILES.fieldNames())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns, digest.alias("digest"), F.to_date("arrived_at").alias("landed_on")).persist()
+        try:
+            fresh = rows.dropDuplicates(["digest"])
+            if sink.path_exists(spark, stored):
+                dates = [r.landed_on for r in rows.select("landed_on").distinct().collect()]
+                held = F.col("landed_on").isin([d for d in dates if d]) | (F.col("landed_on").isNull() & F.lit(None in dates))
+                seen = spark.read.schema(schema).parquet(stored).filter((F.col("batch_id") != batch_id) & held)
+                fresh = fresh.join(seen.select("digest"), "digest", "left_anti")
+            fresh.write.mode("overwrite").partitionBy("landed_on").parquet(f"{stored}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    _run(read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(write), folders)
+    return spark.read.schema(schema).parquet(stored).select(*columns)
 
 
 def stream_current_advisories(spark: SparkSession, landing: str, feed_sources: DataFrame,

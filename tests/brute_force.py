@@ -88,7 +88,7 @@ def typed(doc: dict) -> dict:
     """The advisory read with the schema: wrong JSON types read as None."""
     out = {k: _text(doc.get(k)) for k in ("id", "summary", "details", "modified", "published", "schema_version", "withdrawn")}
     aliases = _list(doc.get("aliases"))
-    out["aliases"] = None if aliases is None else [a if isinstance(a, str) or a is None else json.dumps(a) for a in aliases]
+    out["aliases"] = None if aliases is None else [a if isinstance(a, str) else None for a in aliases]
     affected = _list(doc.get("affected"))
     entries = None
     if affected is not None:

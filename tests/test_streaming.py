@@ -71,3 +71,18 @@ def test_incremental_load(spark, sources):
     expected = bag(summary, ["batch_date", "table_name", "rows_written"])
     assert bag(result) == expected
     assert bag(again) == expected
+
+
+def test_dedup_keeps_landings_of_many_files_in_any_order(spark):
+    """Six files, each holding landings of all days, with repeats across files."""
+    folders = feeds.StreamFolders(storage.new_job_folder(spark, "t_dedup_shuffled"))
+    landing = f"{folders.root}/landing"
+    files = tables.advisory_files(spark, SMALL)
+    part = F.pmod(F.xxhash64("file_name", "source"), F.lit(6))
+    for k in (4, 0, 5):
+        files.filter(part == k).coalesce(1).write.mode("append").parquet(landing)
+    feeds.stream_dedup_landings(spark, landing, folders, 1)
+    for k in (2, 1, 3, 5):
+        files.filter(part == k).coalesce(1).write.mode("append").parquet(landing)
+    result = feeds.stream_dedup_landings(spark, landing, folders, 1)
+    assert bag(result, files.columns) == Counter(set(bag(files)))

@@ -11,14 +11,17 @@ thus cost one comparison per member, and no link between groups is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisory_lake.llm.tables import saved
+from advisory_lake.operators.graph import connected_components
+from advisory_lake.plans.storage import new_job_folder
 
 #: Each round has this many times the leaders per bucket of the one before.
-MORE_LEADERS = 8
+MORE_LEADERS = 3
 
 
 def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach: float) -> DataFrame:
@@ -31,7 +34,7 @@ def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach:
     """
     shared = members.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).filter("a < b")
     left = saved(members.join(saved(shared.select("bucket")), "bucket").distinct())
-    found = []
+    found, rounds = [], []
     leaders_each = 1
     while not left.isEmpty():
         place = F.pmod(F.xxhash64("item"), F.lit(leaders_each))
@@ -41,18 +44,33 @@ def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach:
         known = saved(measure(pairs))
         met = saved(met.join(known, (F.least("item", "leader") == F.col("a")) & (F.greatest("item", "leader") == F.col("b")))
                     .select("bucket", "item", "leader", "distance"))
-        near, far = met.filter(F.col("distance") <= reach), met.filter(F.col("distance") > reach)
-        open_pairs = (
-            far.filter(F.col("distance") <= 2 * reach).alias("f").join(near.alias("n"), ["bucket", "leader"])
-            .filter(F.col("f.distance") - F.col("n.distance") <= reach)
-            .select(F.least("f.item", "n.item").alias("a"), F.greatest("f.item", "n.item").alias("b")).distinct())
-        found += [known, saved(measure(open_pairs))]
+        near = met.filter(F.col("distance") <= reach)
+        found.append(known)
+        rounds.append(met)
         done = near.select("bucket", "item").unionByName(leaders.select("bucket", F.col("leader").alias("item"))).distinct()
         left = saved(left.join(done, ["bucket", "item"], "left_anti"))
         leaders_each *= MORE_LEADERS
     if not found:
         return members.select(F.col("item").alias("u"), F.col("item").alias("v")).limit(0)
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.filter(F.col("distance") <= reach).select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
+    direct = _within(found, reach)
+    return direct.unionByName(_within([saved(measure(_open_pairs(rounds, direct, reach)))], reach)).distinct()
+
+
+def _within(measured: list[DataFrame], reach: float) -> DataFrame:
+    return reduce(DataFrame.unionByName, measured).filter(F.col("distance") <= reach).select(
+        F.col("a").alias("u"), F.col("b").alias("v")).distinct()
+
+
+def _open_pairs(rounds: list[DataFrame], direct: DataFrame, reach: float) -> DataFrame:
+    """Pairs (a, b) that may be within reach of each other although only one of
+    them is within reach of a common leader, and that no links connect yet."""
+    nodes = direct.select(F.col("u").alias("node")).unionByName(direct.select(F.col("v").alias("node")))
+    groups = saved(connected_components(nodes, direct, new_job_folder(direct.sparkSession, "near-links"))
+                   .select(F.col("node").alias("item"), F.col("cluster").alias("grp")))
+    met = saved(reduce(DataFrame.unionByName, rounds).filter(F.col("distance") <= 2 * reach)
+                .join(groups, "item", "left").withColumn("grp", F.coalesce("grp", "item")))
+    near, far = met.filter(F.col("distance") <= reach).alias("n"), met.filter(F.col("distance") > reach).alias("f")
+    open_ends = ((F.col("f.bucket") == F.col("n.bucket")) & (F.col("f.leader") == F.col("n.leader"))
+                 & (F.col("f.grp") != F.col("n.grp")) & (F.col("f.distance") - F.col("n.distance") <= reach))
+    return far.join(near, open_ends).select(
+        F.least("f.item", "n.item").alias("a"), F.greatest("f.item", "n.item").alias("b")).distinct()

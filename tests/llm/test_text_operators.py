@@ -82,6 +82,38 @@ def test_near_copies_form_groups(documents):
     assert near_dedup.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_groups_around_the_limit_equal_brute_force(spark):
+    """Copies with a few words changed, so that many pairs lie near the limit,
+    some of texts that repeat themselves."""
+    rng = random.Random(8)
+    texts = []
+    for group in range(4):
+        base = sentence(rng, 100).split()
+        if group % 2:
+            base = base[:60] + base[:40]
+        for _ in range(40):
+            changed = list(base)
+            for at in rng.sample(range(100), rng.randint(0, 4)):
+                changed[at] = f"w{rng.random()}"
+            texts.append(" ".join(changed))
+    weights = [Counter(zip(*[t.split()[k:] for k in range(5)], strict=False)) for t in texts]
+
+    def similarity(a, b):
+        p, q = ({k: n / sum(w.values()) for k, n in w.items()} for w in (a, b))
+        return sum(1 / sum(max(p.get(j, 0) / p[i], q.get(j, 0) / q[i]) for j in p.keys() | q.keys()) for i in p.keys() & q.keys())
+
+    group = list(range(len(texts)))
+    for i, a in enumerate(weights):
+        for j in range(i - i % 40, i):
+            if group[i] != group[j] and similarity(a, weights[j]) >= 0.8 - 1e-12:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = by_id(near_dedup.near_duplicates(rows))
+    assert [found[i].component_id for i in range(len(texts))] == group
+    assert len(set(group)) > 4
+
+
 def test_shared_passages_are_found(documents):
     found = passage_dedup.repeated_passages(documents).collect()
     assert {r.doc_id for r in found} >= {3, 10, 11, 20, 22}

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ SPACE = "▁"
 SHARPNESS = 1.0
 #: Lattice edges kept for reuse by a Python worker.
 CACHED_EDGES = 4_000_000
+#: Leaves the first 16 bits of a hash.
+PREFIX_SHIFT = np.uint64(48)
 _WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 
@@ -58,10 +61,11 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 class Lattices:
     """Lattices of the words met so far, as one table of edges.
 
-    Node b + e of a word stands for its first e characters.  The edges into
-    node g have cumulative shares between g and g + 1, so a draw for any number
-    of nodes is one search.  A character that no piece covers has an edge of its
-    own, with the negative code point instead of a piece.
+    Node b + e of a word stands for its first e characters.  The edges into a
+    node lie side by side from ``first_edge`` on, with cumulative shares up to
+    1, longer pieces first, since those are drawn most.  A character that no
+    piece covers has an edge of its own, with the negative code point instead
+    of a piece.
     """
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float = SHARPNESS):
@@ -77,56 +81,76 @@ class Lattices:
                 by_size.setdefault(len(text), []).append((int(list(_run_hashes(points, len(text)))[-1][-1]), self.weight[text], piece))
         self.pieces = {n: [np.array(x, kind) for x, kind in zip(zip(*sorted(rows), strict=True), (np.uint64, float, np.int32), strict=True)]
                        for n, rows in by_size.items()}
+        # Most runs of characters are no piece; their hashes' first bits tell.
+        self.prefixes = {n: np.bincount((hashes >> PREFIX_SHIFT).astype(np.int64), minlength=1 << 16) > 0
+                         for n, (hashes, _, _) in self.pieces.items()}
         self.clear()
 
     def clear(self) -> None:
-        self.ends: dict[str, tuple[int, int]] = {}
-        self.edges = [np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int8)]
-        self.nodes = 0
+        self.number: dict[str, int] = {}
+        self.base = self.end = np.zeros(0, np.int64)
+        self.edges = [np.zeros(0, np.float32), np.zeros(0, np.int32), np.zeros(0, np.int8)]
+        self.first_edge = np.zeros(0, np.int32)
 
     def add(self, new: list[str]) -> None:
         """The forward pass over the lattices of new words, side by side."""
         points = np.frombuffer("".join(new).encode("utf-32-le"), np.uint32)
         sizes = np.array([len(w) for w in new])
-        start = np.cumsum(sizes) - sizes
-        base = self.nodes + np.cumsum(sizes + 1) - sizes - 1
-        offset = np.arange(len(points)) - np.repeat(start, sizes)
-        node = np.repeat(base, sizes) + offset + 1 - self.nodes
+        base = np.cumsum(sizes + 1) - sizes - 1
+        offset = np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # Characters in order of their place in the word, which is the order of
+        # the pass; column longest - n holds the piece of n characters.
+        order = np.argsort(offset, kind="stable")
+        cut = np.searchsorted(offset[order], np.arange(sizes.max() + 1))
+        line = np.empty(len(points), np.int64)
+        line[order] = np.arange(len(points))
         share = np.zeros((len(points), self.longest))
         piece = np.zeros((len(points), self.longest), np.int32)
         for size, ending in enumerate(_run_hashes(points, self.longest), 1):
             if size not in self.pieces:
                 continue
             hashes, weights, ids = self.pieces[size]
-            at = np.flatnonzero(offset >= size - 1)
-            wanted = ending[at]
-            k = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            hit = hashes[k] == wanted
-            share[at[hit], size - 1], piece[at[hit], size - 1] = weights[k[hit]], ids[k[hit]]
-        rare = share[:, 0] == 0
-        share[rare, 0], piece[rare, 0] = self.rare, -points[rare].astype(np.int32)
+            at = np.flatnonzero(self.prefixes[size][(ending >> PREFIX_SHIFT).astype(np.int64)] & (offset >= size - 1))
+            k = np.minimum(np.searchsorted(hashes, ending[at]), len(hashes) - 1)
+            hit = hashes[k] == ending[at]
+            to, k = line[at[hit]], k[hit]
+            share[to, self.longest - size], piece[to, self.longest - size] = weights[k], ids[k]
+        rare = share[:, -1] == 0
+        share[rare, -1], piece[rare, -1] = self.rare, -points[order[rare]].astype(np.int32)
         used = share > 0
-        total = np.zeros(node[-1] + 1)
-        total[base - self.nodes] = 1.0
-        order = np.argsort(offset, kind="stable")
-        cut = np.searchsorted(offset[order], np.arange(sizes.max() + 1))
-        behind = np.arange(self.longest)
-        for end, (a, b) in enumerate(zip(cut, cut[1:], strict=False), 1):
-            at = order[a:b]
-            before = np.maximum(node[at][:, None] - 1 - behind, 0)
-            sums = np.cumsum(share[at] * total[before], axis=1)
-            total[node[at]] = sums[:, -1]
-            share[at] = sums / sums[:, -1:]
+        node = (np.repeat(base, sizes) + offset + 1)[order]
+        total = np.zeros(len(points) + len(new))
+        total[base] = 1.0
+        for end, (a, b) in enumerate(zip(cut, [*cut[1:], len(points)], strict=True), 1):
+            reach = min(end, self.longest)
+            before = node[a:b, None] - np.arange(reach, 0, -1)
+            sums = np.cumsum(share[a:b, -reach:] * total[before], axis=1)
+            total[node[a:b]] = sums[:, -1]
+            share[a:b, -reach:] = sums / sums[:, -1:]
             if end % self.longest == 0:  # only ratios within a piece's reach matter
-                recent = node[at][:, None] - behind
+                recent = node[a:b, None] - np.arange(self.longest)
                 total[recent] /= total[recent].max(1, keepdims=True)
-        last = self.longest - 1 - used[:, ::-1].argmax(1)
-        share[np.arange(len(points)), last] = 1.0
-        where, size = np.nonzero(used)
-        fresh = (self.nodes + node[where] + share[used], piece[used], (size + 1).astype(np.int8))
+        share[:, -1] = 1.0
+        where, column = np.nonzero(used)
+        fresh = (share[used].astype(np.float32), piece[used], (self.longest - column).astype(np.int8))
+        n_nodes, n_edges = len(self.first_edge), len(self.edges[0])
+        first = np.zeros(len(total), np.int32)
+        first[node] = n_edges + np.searchsorted(where, np.arange(len(points)))
+        self.first_edge = np.concatenate([self.first_edge, first])
         self.edges = [np.concatenate(pair) for pair in zip(self.edges, fresh, strict=True)]
-        self.nodes += len(points) + len(new)
-        self.ends.update(zip(new, zip(base.tolist(), (base + sizes).tolist(), strict=True), strict=True))
+        self.number.update(zip(new, range(len(self.base), len(self.base) + len(new)), strict=True))
+        self.base = np.concatenate([self.base, n_nodes + base])
+        self.end = np.concatenate([self.end, n_nodes + base + sizes])
+
+    def draw(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """For each node the edge into it whose share holds the chance (0 to
+        under 1)."""
+        shares, edge = self.edges[0], self.first_edge[node]
+        over = np.flatnonzero(shares[edge] <= chance)
+        while len(over):
+            edge[over] += 1
+            over = over[shares[edge[over]] <= chance[over]]
+        return edge
 
 
 def _run_hashes(points: np.ndarray, longest: int) -> Iterator[np.ndarray]:
@@ -145,21 +169,21 @@ def encode(texts: list[str], keys: np.ndarray, lattices: Lattices, first_byte: i
         lattices.clear()
     found = [_WORD.findall(" " + text) if text else [] for text in texts]
     counts = [len(f) for f in found]
-    if not any(counts):
+    flat = list(chain.from_iterable(found))
+    if not flat:
         return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-    if new := list({w for f in found for w in f} - lattices.ends.keys()):
+    if new := list(set(flat) - lattices.number.keys()):
         lattices.add(new)
-    known = lattices.ends
-    base, node = np.array([known[w] for f in found for w in f], np.int64).T
-    shares, piece, back = lattices.edges
+    word = np.fromiter(map(lattices.number.__getitem__, flat), np.int64, len(flat))
+    base, node = lattices.base[word], lattices.end[word]
+    _, piece, back = lattices.edges
     row = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = words.mix(words.mix(keys.astype(np.int64).view(np.uint64) + np.uint64(7))[row] + place.astype(np.uint64))
     alive, steps, drawn = np.arange(len(row)), np.zeros(len(row), np.int64), []
     while len(alive):
         noise = words.mix(seed[alive] + np.uint64((len(drawn) + 1) * 0x9E3779B97F4A7C15 % 2**64))
-        chance = (noise >> np.uint64(34)).astype(float) / 2.0**30
-        edge = np.searchsorted(shares, node[alive] + chance, "right")
+        edge = lattices.draw(node[alive], (noise >> np.uint64(40)).astype(np.float32) / np.float32(2**24))
         drawn.append((alive, piece[edge]))
         steps[alive] += 1
         node[alive] -= back[edge]

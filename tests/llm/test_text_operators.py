@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from advisory_lake.llm import language_id, line_dedup, mixing, near_dedup, passage_dedup, quality_rules, sampled_pieces
@@ -140,3 +141,23 @@ def test_pieces_round_trip_and_repeat(spark):
     once, again = (by_id(sampled_pieces.segment(df, vocabulary)) for df in (rows, rows.repartition(3)))
     assert once == again and all(r.lossless for r in once.values())
     assert once[0].n_pieces == once[1].n_pieces == 0
+
+
+def test_pieces_are_drawn_by_the_product_of_their_weights():
+    pieces = [" ", "a", "b", " a", "ab", "ba", " ab", "bab"]
+    lattices = sampled_pieces.Lattices(sampled_pieces.Vocabulary(pieces, len(pieces)))
+
+    def ways(text):
+        if not text:
+            yield (), 1.0
+        for i, piece in enumerate(pieces):
+            if text.startswith(piece):
+                yield from (((i, *rest), weight * lattices.weight[piece]) for rest, weight in ways(text[len(piece):]))
+
+    expected = dict(ways(" abab"))
+    n = 20_000
+    ids, cut = sampled_pieces.encode(["abab"] * n, np.arange(n), lattices, len(pieces))
+    drawn = Counter(tuple(ids[a:b].tolist()) for a, b in zip(cut, cut[1:], strict=False))
+    assert drawn.keys() == expected.keys()
+    for way, weight in expected.items():
+        assert drawn[way] / n == pytest.approx(weight / sum(expected.values()), abs=0.015)

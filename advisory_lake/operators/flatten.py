@@ -182,19 +182,27 @@ def severity_vectors(advisories: DataFrame, keep: tuple[str, ...] = ("batch_date
              F.col("s.type").alias("severity_type"), F.col("s.score").alias("score"))
 
 
+def entry_events(entry: Column) -> Column:
+    """All events of an affected entry's ranges, in order."""
+    none = F.array().cast("array<map<string,string>>")
+    ranges = F.coalesce(F.transform(entry["ranges"], lambda r: F.coalesce(r["events"], none)), F.array(none))
+    return F.flatten(ranges)
+
+
+def names_fix(events: Column) -> Column:
+    return F.exists(events, lambda e: e.getItem("fixed").isNotNull())
+
+
 def unfixed_packages(advisories: DataFrame) -> DataFrame:
     """Affected packages none of whose range events names a fix, with the last
     ``last_affected`` value over their ranges and events in order."""
     entries = explode_affected(advisories).filter(F.col("package_name").isNotNull())
-    events = F.flatten(F.transform(F.coalesce(F.col("entry.ranges"),
-                                              F.array().cast("array<struct<type:string,repo:string,events:array<map<string,string>>>>")),
-                                   lambda r: F.coalesce(r["events"], F.array().cast("array<map<string,string>>"))))
-    has_fix = F.exists(events, lambda e: e.getItem("fixed").isNotNull())
+    events = entry_events(F.col("entry"))
     last_affected = F.try_element_at(
         F.filter(F.transform(events, lambda e: e.getItem("last_affected")), lambda v: v.isNotNull()),
         F.lit(-1),
     )
-    return entries.filter(~has_fix).select(
+    return entries.filter(~names_fix(events)).select(
         "vulnerability_id", "batch_date", "package_name", "ecosystem",
         last_affected.alias("last_affected"),
     )

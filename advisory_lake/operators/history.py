@@ -38,6 +38,28 @@ def cross_source_ids(advisories: DataFrame) -> DataFrame:
             .filter(F.size("sources") >= 2))
 
 
+def feed_overlap(landings: DataFrame) -> DataFrame:
+    """Per pair of feeds: the advisories both carry, and how many days apart
+    they first landed (least, most and mean; NULL where no advisory has a known
+    landing time in both).
+
+    ``landings`` has id, source and arrived_at.  After the first aggregation an
+    id has one row per feed, so its list of feeds is no longer than the feed
+    configuration.
+    """
+    first = (landings.filter(F.col("id").isNotNull()).groupBy("id", "source")
+             .agg(utc_date(F.min("arrived_at")).alias("day")))
+    feeds = F.col("feeds")
+    pairs = F.flatten(F.transform(feeds, lambda a: F.transform(
+        F.filter(feeds, lambda b: b["source"] > a["source"]),
+        lambda b: F.struct(a["source"].alias("source_a"), b["source"].alias("source_b"),
+                           F.abs(F.date_diff(a["day"], b["day"])).alias("days")))))
+    return (first.groupBy("id").agg(F.collect_list(F.struct("source", "day")).alias("feeds"))
+            .select(F.explode(pairs).alias("p")).select("p.*").groupBy("source_a", "source_b")
+            .agg(F.count(F.lit(1)).alias("advisories"), F.min("days").alias("min_days"),
+                 F.max("days").alias("max_days"), F.avg("days").alias("mean_days")))
+
+
 def new_advisories_per_day(advisories: DataFrame) -> DataFrame:
     """Valid documents per batch date and ids seen for the first time that day."""
     docs = advisories.groupBy("batch_date").agg(F.count(F.lit(1)).alias("documents"))

@@ -109,3 +109,33 @@ def fix_latency(entries: DataFrame, fixes: DataFrame) -> DataFrame:
     joined = seen.join(fixed, [seen[k].eqNullSafe(fixed[k]) for k in keys], "left").select(
         *[seen[k] for k in keys], "first_seen", "first_fixed")
     return joined.withColumn("days_to_fix", F.date_diff("first_fixed", "first_seen").cast("int"))
+
+
+def open_exposure(entries: DataFrame, clusters: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per ecosystem and batch date: affected packages that have no fix yet.
+
+    ``entries`` has vulnerability_id, ecosystem, package_name, batch_date and
+    ``has_fix``; ``clusters`` maps each advisory (node) to its cluster of linked
+    advisories; ``dates`` has the batch dates to report.  Advisories of one
+    cluster describe the same flaw, so a package counts once per cluster, from
+    the date it is first listed until any of them names a fix for it.
+
+    Openings and closings are summed per date first; the running total then
+    goes over one row per ecosystem and date.
+    """
+    keys = ["ecosystem", "package_name"]
+    per_advisory = (entries.dropna(subset=["vulnerability_id", *keys]).groupBy("vulnerability_id", *keys)
+                    .agg(F.min("batch_date").alias("opened"), F.min(F.when(F.col("has_fix"), F.col("batch_date"))).alias("closed")))
+    exposures = (per_advisory.join(clusters.select(F.col("node").alias("vulnerability_id"), "cluster"), "vulnerability_id")
+                 .groupBy("cluster", *keys).agg(F.min("opened").alias("opened"), F.min("closed").alias("closed")))
+    # A package fixed on its first date adds 1 and takes 1 on that date.
+    changes = (exposures.select("ecosystem", F.explode(F.array(
+        F.struct(F.col("opened").alias("batch_date"), F.lit(1).alias("change")),
+        F.struct(F.col("closed").alias("batch_date"), F.lit(-1).alias("change")))).alias("c"))
+        .select("ecosystem", "c.*").dropna().groupBy("ecosystem", "batch_date").agg(F.sum("change").alias("change")))
+    calendar = dates.agg(F.collect_set("batch_date")).scalar()
+    grid = entries.dropna(subset=["vulnerability_id", *keys]).select("ecosystem").distinct().select(
+        "ecosystem", F.explode(calendar).alias("batch_date"))
+    so_far = Window.partitionBy("ecosystem").orderBy("batch_date")
+    return grid.join(changes, ["ecosystem", "batch_date"], "left").select(
+        "ecosystem", "batch_date", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("open_packages"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from advisory_lake.operators import validate
 from advisory_lake.plans.daily import Lake, land_zones
-from advisory_lake.plans.joins import semi_join_small
+from advisory_lake.plans.joins import join_configured
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives as arch
 from advisory_lake.sources.documents import enabled_sources
@@ -51,7 +51,7 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
     """Unpack, judge, land and report the archives of enabled feeds; returns
     the stored verdicts (path, source, batch_date, file_name, status,
     missing_fields)."""
-    enabled = semi_join_small(archives, enabled_sources(feed_sources), "source")
+    enabled = join_configured(archives, enabled_sources(feed_sources), "source")
     members = arch.archive_members(enabled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         verdicts = archive_verdicts(members)

@@ -28,7 +28,7 @@ from advisory_lake.operators import (
     validate,
 )
 from advisory_lake.plans import current, daily, ingestion, storage
-from advisory_lake.plans.joins import semi_join_small
+from advisory_lake.plans.joins import join_configured
 from advisory_lake.schema import FIXED_VERSIONS, VULNERABILITIES
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives, documents, tables
@@ -79,8 +79,13 @@ def route_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.route_documents(landed_documents(spark, tables_dir))
 
 
-def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.validation_report(landed_documents(spark, tables_dir))
+def validation_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The stored verdicts, partitioned by batch date under ``path`` (by default
+    a new folder).  Writing to the same folder again replaces each day."""
+    path = path or storage.new_job_folder(spark, "validation_report")
+    report = validate.validation_report(landed_documents(spark, tables_dir))
+    sink.write_partitioned(report, path, by=["batch_date"])
+    return sink.read_partitioned(spark, path, report.schema, by=["batch_date"]).select(*report.columns)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +208,7 @@ def unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = tables.advisory_files(spark, tables_dir)
     feeds = tables.feed_sources(spark, tables_dir)
-    listed = semi_join_small(files.filter(F.col("file_name").endswith(documents.DOCUMENT_SUFFIX)),
+    listed = join_configured(files.filter(F.col("file_name").endswith(documents.DOCUMENT_SUFFIX)),
                              feeds.select("source"), "source")
     judged = validate.judge(listed.select("source", "batch_date", "body"))
     return profile.source_freshness(feeds, judged, files)
@@ -223,6 +228,11 @@ def new_advisories_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.new_advisories_per_day(valid_advisories(spark, tables_dir))
 
 
+def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = validate.valid_documents(landed_documents(spark, tables_dir))
+    return history.feed_overlap(flatten.read_advisory(valid, ("id",)).select("id", "source", "arrived_at"))
+
+
 def schema_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.schema_version_counts(valid_advisories(spark, tables_dir))
 
@@ -311,6 +321,17 @@ def alias_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.alias_conflicts(alias_index(spark, tables_dir), fixed_versions(spark, tables_dir))
 
 
+def open_exposure_by_ecosystem(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses the documents once; the alias graph and the entries share the result."""
+    folder = storage.new_job_folder(spark, "open_exposure")
+    advisories = storage.materialize(
+        valid_advisories(spark, tables_dir).select("id", "aliases", "batch_date", "affected"), folder)
+    clusters = graph.connected_components(*graph.alias_graph(advisories), folder)
+    entries = flatten.explode_affected(advisories).withColumn(
+        "has_fix", flatten.names_fix(flatten.entry_events(F.col("entry"))))
+    return packages.open_exposure(entries, clusters, advisories.select("batch_date"))
+
+
 def near_duplicate_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_advisories(valid_advisories(spark, tables_dir))
 

@@ -1,34 +1,20 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Joins with configuration tables, and redistribution of unpacked rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task.  Configuration
-# tables (a few dozen feeds) are far below it; anything larger takes a
-# shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 100_000
 
-
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint when it holds at most ``limit`` rows.
-
-    The count runs one cheap job over the small side only.  Beyond the limit
-    the frame is returned unchanged and the planner picks a shuffle join.
-    """
-    n = small.limit(limit + 1).count()
-    return F.broadcast(small) if n <= limit else small
-
-
-def semi_join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
+def join_configured(big: DataFrame, feeds: DataFrame, on: str | list[str] | Column,
                     how: str = "left_semi") -> DataFrame:
-    """Semi or anti join of ``big`` against a small key set.
+    """Semi or anti join of ``big`` with the list of configured feeds.
 
-    Broadcasting keeps a skewed key of ``big`` (one feed may carry a third of
-    all files) from landing in a single shuffle partition.
+    The list is configuration, one short row per feed whatever the amount of
+    data, so it is broadcast.  That keeps a skewed key of ``big`` (one feed may
+    carry a third of all files) from landing in a single shuffle partition.
     """
-    return big.join(bounded_broadcast(small), on, how)
+    return big.join(F.broadcast(feeds), on, how)
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from advisory_lake.functions.dates import utc_date
-from advisory_lake.plans.joins import semi_join_small, spread
+from advisory_lake.plans.joins import join_configured, spread
 from advisory_lake.sources.documents import DOCUMENT_SUFFIX, enabled_sources
 
 BAD_ARCHIVE = "bad_archive"
@@ -64,24 +64,21 @@ def with_batch_date(archives: DataFrame) -> DataFrame:
 def archive_scan(archives: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """Archives of enabled feeds with the batch date each serves.  Content is
     not read (only the listed columns reach the scan)."""
-    enabled = semi_join_small(archives.select("path", "source", "modification_time", "length"),
+    enabled = join_configured(archives.select("path", "source", "modification_time", "length"),
                               enabled_sources(feed_sources), "source")
     return with_batch_date(enabled).select("path", "source", "batch_date", "length")
 
 
-def missing_sources(archives: DataFrame, feed_sources: DataFrame, max_feeds: int = 10_000) -> DataFrame:
+def missing_sources(archives: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """(batch_date, source) for every enabled feed with no archive on a batch
     date that some archive serves.  Unreadable archives count as present.
 
-    The enabled feed names form a short configuration list; it is checked to
-    be bounded and expanded per date with a generator rather than a join.
+    The enabled feed names are configuration: one list, which a subquery puts
+    beside each date.
     """
-    feeds = sorted({r.source for r in enabled_sources(feed_sources).limit(max_feeds + 1).collect()})
-    if len(feeds) > max_feeds:
-        raise ValueError(f"more than {max_feeds} enabled feeds")
+    feeds = enabled_sources(feed_sources).agg(F.collect_set("source")).scalar()
     present = with_batch_date(archives.select("source", "modification_time")).select("batch_date", "source").distinct()
-    dates = present.select("batch_date").distinct()
-    expected = dates.select("batch_date", F.explode(F.array(*[F.lit(s) for s in feeds]).cast("array<string>")).alias("source"))
+    expected = present.select("batch_date").distinct().select("batch_date", F.explode(feeds).alias("source"))
     return expected.join(present, ["batch_date", "source"], "left_anti")
 
 

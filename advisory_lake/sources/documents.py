@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisory_lake.plans.joins import semi_join_small
+from advisory_lake.plans.joins import join_configured
 
 DOCUMENT_SUFFIX = ".json"
 
@@ -33,7 +33,7 @@ def configured_documents(files: DataFrame, feed_sources: DataFrame) -> DataFrame
     configuration lists (or lists as disabled) contributes nothing.
     """
     named = files.filter(F.col("file_name").endswith(DOCUMENT_SUFFIX))
-    return semi_join_small(named, enabled_sources(feed_sources), "source")
+    return join_configured(named, enabled_sources(feed_sources), "source")
 
 
 def raw_document_scan(files: DataFrame, feed_sources: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from advisory_lake.operators import flatten, history, validate
 from advisory_lake.plans import daily
 from advisory_lake.plans.current import CurrentState
-from advisory_lake.plans.joins import bounded_broadcast
+from advisory_lake.plans.joins import join_configured
 from advisory_lake.schema import ADVISORY_FILES
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources.documents import DOCUMENT_SUFFIX, enabled_sources
@@ -57,7 +57,7 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 def _documents(stream: DataFrame, feed_sources: DataFrame) -> DataFrame:
     named = stream.filter(F.col("file_name").endswith(DOCUMENT_SUFFIX))
-    return named.join(bounded_broadcast(enabled_sources(feed_sources)), "source", "left_semi")
+    return join_configured(named, enabled_sources(feed_sources), "source")
 
 
 def _run(query_builder, folders: StreamFolders) -> None:

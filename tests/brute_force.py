@@ -137,7 +137,8 @@ def valid_advisories(tables_dir: str) -> list[dict]:
         status, _ = judge(r["body"], r["batch_date"])
         if status == "valid":
             t = typed(strict_loads(r["body"]))
-            t.update(source=r["source"], batch_date=r["batch_date"], file_name=r["file_name"], body=r["body"])
+            t.update(source=r["source"], batch_date=r["batch_date"], file_name=r["file_name"], body=r["body"],
+                     arrived_at=r["arrived_at"])
             out.append(t)
     return out
 

@@ -1,6 +1,7 @@
 """Alias clusters, cluster fixes, near-duplicate texts and the text model."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import zlib
@@ -52,6 +53,48 @@ def test_cluster_fixes(spark, tables_dir, valid):
     assert bag(jobs.cluster_fixes(spark, tables_dir)) == expected
 
 
+def test_open_exposure(spark, tables_dir, valid):
+    comp = _clusters(valid)
+    opened, closed = {}, {}
+    for a in valid:
+        for entry in a["affected"] or []:
+            name, ecosystem = bf.package_of(entry)[:2]
+            if a["id"] is None or name is None or ecosystem is None:
+                continue
+            key = (comp[a["id"]][0], ecosystem, name)
+            opened[key] = min(opened.get(key, a["batch_date"]), a["batch_date"])
+    for (vid, name, ecosystem, _, _, *day), _n in bf.fixed_versions(valid).items():
+        if vid is not None and name is not None and ecosystem is not None:
+            key, day = (comp[vid][0], ecosystem, name), date(*map(int, day))
+            closed[key] = min(closed.get(key, day), day)
+    expected = Counter({(e, d): 0 for _, e, _ in opened for d in {a["batch_date"] for a in valid}})
+    for key, first in opened.items():
+        for e, d in list(expected):
+            expected[e, d] += e == key[1] and first <= d and d < closed.get(key, date.max)
+    found = jobs.open_exposure_by_ecosystem(spark, tables_dir).collect()
+    assert {(r.ecosystem, r.batch_date): r.open_packages for r in found} == dict(expected)
+    assert len(found) == len(expected)
+
+
+def test_feed_overlap(spark, tables_dir, valid):
+    landed = defaultdict(lambda: defaultdict(list))
+    for a in valid:
+        if a["id"] is not None:
+            landed[a["id"]][a["source"]] += [a["arrived_at"]] if a["arrived_at"] else []
+    shared = defaultdict(list)
+    for feeds in landed.values():
+        for a, b in combinations(sorted(feeds), 2):
+            known = feeds[a] and feeds[b]
+            shared[a, b].append(abs((bf.utc_day(min(feeds[a])) - bf.utc_day(min(feeds[b]))).days) if known else None)
+    found = {(r.source_a, r.source_b): r for r in jobs.feed_overlap(spark, tables_dir).collect()}
+    assert found.keys() == shared.keys()
+    for pair, days in shared.items():
+        known = [d for d in days if d is not None]
+        r = found[pair]
+        assert (r.advisories, r.min_days, r.max_days) == (len(days), min(known, default=None), max(known, default=None))
+        assert r.mean_days == (pytest.approx(sum(known) / len(known)) if known else None)
+
+
 def _shingles(text):
     words = [w for w in text.lower().split() if w]
     if not words:

@@ -34,6 +34,11 @@ def test_route_documents(spark, tables_dir):
     assert bag(jobs.validation_report(spark, tables_dir)) == expected
 
 
+def test_report_replaces_days(spark, tmp_path):
+    once = bag(jobs.validation_report(spark, ODD, str(tmp_path / "report")))
+    assert bag(jobs.validation_report(spark, ODD, str(tmp_path / "report"))) == once
+
+
 def test_raw_document_scan(spark, tables_dir):
     expected = Counter((r["source"], r["batch_date"], r["file_name"], r["body"]) for r in bf.documents(tables_dir))
     assert bag(jobs.raw_document_scan(spark, tables_dir)) == expected

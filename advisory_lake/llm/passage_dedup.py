@@ -1,11 +1,16 @@
 """Repeated passages inside documents, by MinHash banding of paragraphs.
 
-Lines are paragraphs, but a passage copied into the middle of a long line does
-not start or end at a line break.  Lines are therefore cut further where the
-words themselves say so: before a word whose hash is the smallest within REACH
-words on either side.  Copies of a
-passage are then cut alike, whatever stands around them.  Paragraphs hold
-about 13 words, and a shared run of some 20 to 30 words holds a whole one.
+A copied passage need not start or end at a line break, nor have its line
+breaks where the original has them.  Texts are therefore cut where the words
+themselves say so: before a word whose hash is the smallest within REACH words
+on either side.  Copies of a passage are then cut alike, whatever stands around
+them.  Paragraphs hold about 13 words, and a shared run of some 20 to 30 words
+holds a whole one.
+
+Each text is cut in two ways.  The cut by words takes no notice of lines, so it
+finds passages that were wrapped anew.  The cut by lines also cuts around every
+line of more than REACH words, so it finds short passages that are whole lines;
+shorter lines are joined with each other.  No word is left out of either.
 
 Paragraphs are compared by five-word shingles: MinHash values in bands find
 candidates, the exact Jaccard index confirms them, and connected components
@@ -29,19 +34,19 @@ from advisory_lake.plans.storage import new_job_folder
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 REACH = 6
-MIN_WORDS = REACH + 2
+#: Ways to cut a text.
+BY_WORDS, BY_LINES = "words", "lines"
 #: Repeated runs with fewer words, such as licence lines, are left alone.
 MIN_RUN_WORDS = 20
 #: Three bands of two values find a pair at similarity 0.8 with probability
 #: 0.95, and every exact copy.
 BANDS, BAND_SIZE = 3, 2
-_PARAGRAPHS = "doc_id long, start int, n_words int, paragraph long, shingles array<int>"
+_PARAGRAPHS = "doc_id long, start int, n_words int, paragraph long, shingles array<int>, by_words boolean, by_lines boolean"
 
 
 def starts(found: words.Words) -> np.ndarray:
-    """Whether a paragraph starts at each word, where ``row`` numbers the lines:
-    at a line's first word, and at the smallest value within REACH words (the
-    first of equal ones)."""
+    """Whether a paragraph starts at each word: at a row's first word, and at
+    the smallest value within REACH words of the row (the first of equal ones)."""
     n = len(found.row)
     value = found.hash
     least = np.ones(n, bool)
@@ -54,30 +59,46 @@ def starts(found: words.Words) -> np.ndarray:
     return least | first
 
 
+def _line_groups(found: words.Words, line: np.ndarray) -> np.ndarray:
+    """Number of each word's group of lines: a line of more than REACH words, or
+    all shorter lines between two such lines of a text."""
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(np.append(first, len(line)))
+    alone = size > REACH
+    new = alone.copy()
+    new[1:] |= alone[:-1] | (found.row[first[1:]] != found.row[first[:-1]])
+    return np.repeat(np.cumsum(new), size)
+
+
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches):
         found = words.words_of(batch.column("text"))
-        if len(found.row) == 0:
+        n = len(found.row)
+        if n == 0:
             continue
         data, at = words.text_bytes(batch.column("text"))
         line = np.searchsorted(np.union1d(np.flatnonzero(data == 10), at[1:]), found.start, "right")
-        begin = np.flatnonzero(starts(found._replace(row=line)))
-        size = np.diff(np.append(begin, len(found.row)))
-        owner = np.repeat(np.arange(len(begin)), size)
-        of, hashes = words.shingles_of(found._replace(row=owner), SHINGLE_WORDS)
-        # The id of a paragraph is a polynomial over its shingles in order.
-        cut = words.spans(of, len(begin))
-        place = (np.arange(len(of)) - cut[of]).astype(np.uint64)
-        ids = words.mix(np.add.reduceat(words.mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), cut[:-1]) + size.astype(np.uint64))
-        small = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        row = found.row[begin]
         first_word = words.spans(found.row, batch.num_rows)
-        out = pa.record_batch([
-            pa.array(batch.column("doc_id").to_numpy()[row]), pa.array((begin - first_word[row]).astype(np.int32)),
-            pa.array(size.astype(np.int32)), pa.array(ids.view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(small)),
-        ], ["doc_id", "start", "n_words", "paragraph", "shingles"])
-        yield out.filter(pa.array(size >= MIN_WORDS))
+        by_words, by_lines = (np.flatnonzero(starts(found._replace(row=row))) for row in (found.row, _line_groups(found, line)))
+        for begin, other in ((by_words, by_lines), (by_lines, by_words)):
+            size = np.diff(np.append(begin, n))
+            both = np.isin(begin, other) & np.isin(begin + size, np.append(other, n))
+            # A paragraph of both cuts must not be cut further by the other one.
+            both &= np.searchsorted(other, begin + size) - np.searchsorted(other, begin) == 1
+            of, hashes = words.shingles_of(found._replace(row=np.repeat(np.arange(len(begin)), size)), SHINGLE_WORDS)
+            # The id of a paragraph is a polynomial over its shingles in order.
+            cut = words.spans(of, len(begin))
+            place = (np.arange(len(of)) - cut[of]).astype(np.uint64)
+            ids = words.mix(np.add.reduceat(words.mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), cut[:-1]) + size.astype(np.uint64))
+            small = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            row = found.row[begin]
+            out = pa.record_batch([
+                pa.array(batch.column("doc_id").to_numpy()[row]), pa.array((begin - first_word[row]).astype(np.int32)),
+                pa.array(size.astype(np.int32)), pa.array(ids.view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(small)),
+                pa.array(both | (begin is by_words)), pa.array(both | (begin is by_lines)),
+            ], ["doc_id", "start", "n_words", "paragraph", "shingles", "by_words", "by_lines"])
+            yield out if begin is by_words else out.filter(pa.array(~both))
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +136,13 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_passages(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per paragraph that occurs, exactly or nearly, in two or more
-    documents, as part of a repeated run of MIN_RUN_WORDS words or more: doc_id, start (place of its first word in the text), n_words,
-    class_id, first_doc_id (smallest document of the class) and kept (true for
-    the first occurrence).  Texts without words have no paragraphs.
+    documents, as part of a repeated run of MIN_RUN_WORDS words or more: doc_id,
+    cut (BY_WORDS or BY_LINES), start (place of its first word in the text),
+    n_words, class_id, first_doc_id (smallest document of the class) and kept
+    (true for the first occurrence).  Texts without words have no paragraphs.
+
+    Paragraphs of the same cut never overlap, and a class holds those of one
+    cut.  A word is a later copy if any row that is not kept covers it.
     """
     spark = documents.sparkSession
     found = tables.saved(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_paragraphs, _PARAGRAPHS))
@@ -135,17 +160,18 @@ def repeated_passages(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node")))
     classes = tables.saved(connected_components(nodes, pairs, new_job_folder(spark, "passages"))
                            .select(F.col("node").alias("paragraph"), F.col("cluster").alias("class_id")))
-    placed = found.drop("shingles").join(classes, "paragraph", "left").select(
-        "doc_id", "start", "n_words", F.coalesce("class_id", "paragraph").alias("class_id"))
+    cuts = F.array_compact(F.array(F.when(F.col("by_words"), BY_WORDS), F.when(F.col("by_lines"), BY_LINES)))
+    placed = (found.drop("shingles").join(classes, "paragraph", "left").withColumn("cut", F.explode(cuts)).select(
+        "doc_id", "cut", "start", "n_words", F.xxhash64(F.coalesce("class_id", "paragraph"), "cut").alias("class_id")))
     spread = tables.saved(placed.groupBy("class_id").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).filter(F.col("first.doc_id") < F.col("last")))
     repeated = placed.join(spread, "class_id")
-    in_text = Window.partitionBy("doc_id").orderBy("start")
+    in_text = Window.partitionBy("doc_id", "cut").orderBy("start")
     new_run = F.coalesce(F.lag(F.col("start") + F.col("n_words")).over(in_text) != F.col("start"), F.lit(True))
     runs = repeated.withColumn("new_run", new_run.cast("int")).withColumn("run", F.sum("new_run").over(in_text))
-    return (runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
+    return (runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "cut", "run")))
             .filter(F.col("run_words") >= MIN_RUN_WORDS).select(
-                "doc_id", "start", "n_words", "class_id", F.col("first.doc_id").alias("first_doc_id"),
+                "doc_id", "cut", "start", "n_words", "class_id", F.col("first.doc_id").alias("first_doc_id"),
                 (F.struct("doc_id", "start") == F.col("first")).alias("kept")))
 
 

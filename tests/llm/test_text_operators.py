@@ -125,6 +125,31 @@ def test_shared_passages_are_found(documents):
     assert set(first.values()) == {1}
 
 
+@pytest.mark.parametrize("widths", [(6, 6), (12, 12), (7, 11)])
+def test_shared_passages_are_found_in_short_lines(spark, widths):
+    """Each pair of texts shares 60 words in other surroundings, in lines of the given widths."""
+    rng = random.Random(9)
+
+    def wrapped(text, width):
+        w = text.split()
+        return "\n".join(" ".join(w[i:i + width]) for i in range(0, len(w), width))
+
+    texts = []
+    for _ in range(100):
+        shared = sentence(rng, 60)
+        texts += [wrapped(f"{sentence(rng, rng.randint(20, 40))} {shared} {sentence(rng, 30)}", width) for width in widths]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if not r.kept}) >= 95
+
+
+def test_a_shared_line_is_found_whole(spark):
+    rng = random.Random(10)
+    line = sentence(rng, 24)
+    texts = [f"{sentence(rng, 30)}\n{sentence(rng, 3)}\n{line}\n{sentence(rng, 2)}\n{sentence(rng, 30)}" for _ in range(2)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {w for r in found if not r.kept for w in range(r.start, r.start + r.n_words)} == set(range(33, 57))
+
+
 def test_mixing_meets_targets(spark, documents):
     marked = documents.selectExpr("doc_id", "text", "CASE WHEN doc_id % 2 = 1 THEN 'good' ELSE 'poor' END AS domain")
     found = by_id(mixing.mix(documents, marked, {"good": 0.8, "poor": 0.2}))

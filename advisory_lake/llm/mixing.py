@@ -30,7 +30,8 @@ MIN_ERRORS = 4.5
 STEPS, TOLERANCE = 40, 1e-3
 #: Shares of the mixed corpus's words.
 TARGETS = {"good": 1.0, "poor": 0.0, "toxic": 0.0}
-#: Documents whose rate is this close to a whole number appear exactly that often.
+#: In domains that are to be kept whole or left out, documents whose rate is this
+#: close to a whole number appear exactly that often.
 WHOLE = 0.3
 
 
@@ -120,10 +121,11 @@ def _rates(membership: np.ndarray, slopes: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
-def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, float]) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, float]) -> tuple[list[np.ndarray], np.ndarray]:
     """Gradients of the steps that bring each domain's expected words to its
-    target.  The mixed corpus is as large as it can be without repeating the
-    domain that is scarcest against its target."""
+    target, and the rate that the targets ask of each domain as a whole.  The
+    mixed corpus is as large as it can be without repeating the domain that is
+    scarcest against its target."""
     n = len(domains)
 
     def totals(slopes: list[np.ndarray]) -> np.ndarray:
@@ -143,13 +145,13 @@ def fit_rates(members: DataFrame, domains: list[str], targets: Mapping[str, floa
     have = totals([])
     wanted = np.array([targets.get(d, 0.0) for d in domains])
     if not have.any() or not wanted.any():
-        return []
+        return [], np.ones(n)
     size = min(h / w for h, w in zip(have, wanted, strict=True) if w > 0 and h > 0)
     scale, slopes, now = np.maximum(have, 1.0), [], have
     while len(slopes) < STEPS and np.abs(now - wanted * size).max() > TOLERANCE * have.sum():
         slopes.append((now - wanted * size) / scale)
         now = totals(slopes)
-    return slopes
+    return slopes, wanted * size / scale
 
 
 def mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
@@ -157,24 +159,29 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float]
     (how often the document appears in the mixed corpus) per document.
 
     A rate between whole numbers is rounded up or down at random by a hash of
-    the id.  Texts without a word appear never; without labelled documents
-    every other text appears once.
+    the id, so that the copies follow the targets as the rates do.  Only where
+    the targets ask for all or nothing of a domain are its documents' rates
+    rounded to the nearest whole number when they are close to it.  Texts
+    without a word appear never; without labelled documents every other text
+    appears once.
     """
     domains, weights = fit_classifier(labelled)
     if not domains:
         domains, weights = ["all"], np.zeros((FEATURES + 1, 1))
         targets = {"all": 1.0}
     members = tables.saved(posteriors(documents, domains, weights))
-    slopes = fit_rates(members, domains, targets)
+    slopes, asked = fit_rates(members, domains, targets)
+    all_or_nothing = np.abs(asked - np.round(asked)) < 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             p = batch.column("membership").flatten().to_numpy().reshape(-1, len(domains))
-            best = pa.array([domains[k] for k in p.argmax(1)], pa.string())
-            yield pa.record_batch([*batch.columns, best, pa.array(_rates(p, slopes))], [*batch.schema.names, "domain", "rate"])
+            best = p.argmax(1)
+            yield pa.record_batch([*batch.columns, pa.array([domains[k] for k in best], pa.string()), pa.array(_rates(p, slopes)),
+                                   pa.array(all_or_nothing[best])], [*batch.schema.names, "domain", "rate", "whole"])
 
-    rated = members.mapInArrow(run, "doc_id long, n_words long, membership array<double>, domain string, rate double")
-    near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE
+    rated = members.mapInArrow(run, "doc_id long, n_words long, membership array<double>, domain string, rate double, whole boolean")
+    near = F.col("whole") & (F.abs(F.col("rate") - F.round("rate")) <= WHOLE)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / F.lit(1 << 30)
     copies = F.when(F.col("n_words") == 0, 0).when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     return rated.select("doc_id", "n_words", "domain", "membership", "rate", copies.alias("copies"))

@@ -159,6 +159,18 @@ def test_mixing_meets_targets(spark, documents):
     assert {r.copies for r in mixing.mix(documents, marked.limit(0)).collect()} == {0, 1}
 
 
+@pytest.mark.parametrize(("poor_of_ten", "targets"), [(5, {"good": 0.8, "poor": 0.2}), (9, {"good": 0.5, "poor": 0.5})])
+def test_copies_meet_targets(spark, poor_of_ten, targets):
+    rng = random.Random(11)
+    domains = ["poor" if i % 10 < poor_of_ten else "good" for i in range(3000)]
+    rows = [(i, sentence(rng, 30, "aa" if d == "good" else "bb"), d) for i, d in enumerate(domains)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    words = Counter()
+    for r in mixing.mix(marked.drop("domain"), marked, targets).collect():
+        words[domains[r.doc_id]] += r.copies * r.n_words
+    assert {d: n / words.total() for d, n in words.items()} == pytest.approx(targets, abs=0.04)
+
+
 def test_pieces_round_trip_and_repeat(spark):
     vocabulary = sampled_pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], sampled_pieces.MODEL_FILE))
     texts = [None, "", " ", "two  words ", "line\nbreak\r\n", "literal ▁ and \U0001f9ff rare", "x" * 3000, "same text", "same text"]

@@ -38,9 +38,9 @@ REACH = 6
 BY_WORDS, BY_LINES = "words", "lines"
 #: Repeated runs with fewer words, such as licence lines, are left alone.
 MIN_RUN_WORDS = 20
-#: Three bands of two values find a pair at similarity 0.8 with probability
-#: 0.95, and every exact copy.
-BANDS, BAND_SIZE = 3, 2
+#: Six bands of two values find a pair at similarity 0.8 with probability
+#: 0.998, and every exact copy.
+BANDS, BAND_SIZE = 6, 2
 _PARAGRAPHS = "doc_id long, start int, n_words int, paragraph long, shingles array<int>, by_words boolean, by_lines boolean"
 
 

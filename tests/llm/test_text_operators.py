@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from advisory_lake.llm import language_id, line_dedup, mixing, near_dedup, passage_dedup, quality_rules, sampled_pieces
@@ -142,6 +143,17 @@ def test_shared_passages_are_found_in_short_lines(spark, widths):
     assert len({r.doc_id for r in found if not r.kept}) >= 95
 
 
+def test_paragraphs_at_the_limit_share_a_bucket():
+    """Pairs of lists with 8 of 10 different shingles in common."""
+    rng = np.random.default_rng(12)
+    n = 5000
+    shingles = rng.integers(-2**31, 2**31, (n, 10)).astype(np.int32)
+    lists = np.stack([shingles[:, :9], shingles[:, 1:]], 1).reshape(-1, 9)
+    batch = pa.record_batch([pa.array(np.arange(2 * n)), pa.array(lists.tolist(), pa.list_(pa.int32()))], ["paragraph", "shingles"])
+    keys = np.stack([b.column("bucket").to_numpy() for b in passage_dedup._buckets([batch])])
+    assert (keys[:, ::2] == keys[:, 1::2]).any(0).mean() > 0.99
+
+
 def test_a_shared_line_is_found_whole(spark):
     rng = random.Random(10)
     line = sentence(rng, 24)

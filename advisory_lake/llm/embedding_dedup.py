@@ -3,8 +3,10 @@
 In each pass every vector gets a string of random hash bits (on which side of
 random hyperplanes it lies), vectors are ordered by it, and each is compared
 with the few that precede it.  Close vectors share most bits, so they stand
-close together in some pass.  Verified pairs of all passes are united into
-groups.  Only vectors with the same label and dimension are compared.
+close together in some pass.  The more vectors have the same label, the more of them
+stand between two close ones, so the number of passes grows with the largest
+label.  Verified pairs of all passes are united into groups.  Only vectors with
+the same label and dimension are compared.
 
 The order is spread over partitions by range.  Rows at the edges of partitions
 are compared in a small second step, so no window is cut.
@@ -28,7 +30,10 @@ from advisory_lake.operators.graph import connected_components
 from advisory_lake.plans.storage import new_job_folder
 
 MIN_COSINE = 0.93
-PASSES = 16
+#: Chance that the passes find a pair at the smallest cosine, at any table size.
+FOUND = 0.999
+#: Small labels get this many passes, since close groups fill the windows there.
+LEAST_PASSES = 16
 BITS = 63
 WINDOW = 12
 #: Vectors per block when members of a group are compared with each other.
@@ -55,6 +60,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         F.concat_ws("/", F.col("label").cast("string"), F.size("embedding").cast("string")).alias("space"))
 
 
+def passes_for(n: int, min_cosine: float = MIN_COSINE) -> int:
+    """Passes that find a pair at ``min_cosine`` among ``n`` vectors with chance FOUND.
+
+    About WINDOW of n vectors share their first log2(n / WINDOW) bits, so a pair
+    that agrees in these meets in a window.  Each bit is the same for both with
+    chance 1 - angle / pi.
+    """
+    same = 1 - np.arccos(min_cosine) / np.pi
+    meet = same ** max(1.0, np.log2(max(1, n) / WINDOW))
+    return max(LEAST_PASSES, int(np.ceil(np.log(1 - FOUND) / np.log1p(-min(meet, FOUND)))))
+
+
 def _with_keys(passes: int) -> callable:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -102,9 +119,10 @@ def _scan(min_cosine: float) -> callable:
     return run
 
 
-def window_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES) -> DataFrame:
+def window_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links (u, v) found by comparing neighbours in every sorted pass."""
     spark = vectors.sparkSession
+    passes = passes_for(vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0, min_cosine)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = tables.saved(vectors.mapInPandas(_with_keys(passes), _ROWS))
     order = ["pass", "space", "key", "vec_id"]

@@ -1,6 +1,7 @@
 """URL, web page and embedding operators on small made-up rows."""
 
 import numpy as np
+import pandas as pd
 
 from advisory_lake.llm import embedding_dedup, main_text, url_rules
 
@@ -30,6 +31,25 @@ def test_article_and_boilerplate(spark):
     assert found == {1: "A & B one two", 2: "only here", 3: "and there", 4: notice, 5: "", 6: ""}
 
 
+def test_passes_find_close_pairs_in_a_large_label():
+    """5,000 pairs just within reach among 100,000 vectors."""
+    rng = np.random.default_rng(4)
+    n, pairs, cosine = 100_000, 5000, embedding_dedup.MIN_COSINE + 0.001
+    x = rng.normal(size=(n, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=(pairs, 64))
+    aside -= (aside * x[:pairs]).sum(1, keepdims=True) * x[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x[pairs:2 * pairs] = cosine * x[:pairs] + np.sqrt(1 - cosine ** 2) * aside
+    rows = pd.DataFrame({"vec_id": np.arange(n), "embedding": list(x.astype(np.float32)), "space": "1/64"})
+    met = np.zeros(pairs, bool)
+    for keyed in embedding_dedup._with_keys(embedding_dedup.passes_for(n))([rows]):
+        place = np.empty(n, int)
+        place[np.lexsort((keyed["vec_id"], keyed["key"]))] = np.arange(n)
+        met |= np.abs(place[:pairs] - place[pairs:2 * pairs]) <= embedding_dedup.WINDOW
+    assert met.mean() > 0.995
+
+
 def test_links_of_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 16))

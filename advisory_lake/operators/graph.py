@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advisory_lake.operators.flatten import entry_events, explode_affected, names_fix
+from advisory_lake.operators.severity import highest_score
 from advisory_lake.plans.storage import Steps
 
 
@@ -98,6 +100,29 @@ def cluster_fixes(clusters: DataFrame, fixes: DataFrame) -> DataFrame:
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("advisories")))
 
 
+def flaw_catalog(current: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per cluster of linked advisories, merged from their current documents.
+
+    ``current`` has typed documents with vulnerability_id, source and instant.
+    Columns: cluster, advisory_ids, sources (both ascending), summary (of the latest
+    document that has one; of the smallest id among equals), base_score (the
+    highest), packages and fixed_packages (distinct packages affected, and those of
+    them with a fix) and withdrawn (whether all documents are).
+    """
+    documents = current.join(clusters.select(F.col("node").alias("vulnerability_id"), "cluster"), "vulnerability_id")
+    latest = F.when(F.col("summary").isNotNull(), F.struct((-F.unix_micros("instant")).alias("age"), "vulnerability_id"))
+    merged = documents.withColumn("score", highest_score(F.col("severity"))).groupBy("cluster").agg(
+        F.array_sort(F.collect_list("vulnerability_id")).alias("advisory_ids"), F.array_sort(F.collect_set("source")).alias("sources"),
+        F.min_by("summary", latest).alias("summary"), F.max("score").alias("base_score"),
+        F.bool_and(F.col("withdrawn").isNotNull()).alias("withdrawn"))
+    entries = explode_affected(documents, keep=("cluster",)).filter(F.col("package_name").isNotNull())
+    packages = (entries.groupBy("cluster", "ecosystem", "package_name").agg(F.max(names_fix(entry_events(F.col("entry")))).alias("fixed"))
+                .groupBy("cluster").agg(F.count(F.lit(1)).alias("packages"), F.count_if("fixed").alias("fixed_packages")))
+    return merged.join(packages, "cluster", "left").select(
+        "cluster", "advisory_ids", "sources", "summary", "base_score",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("packages", "fixed_packages")], "withdrawn")
+
+
 def alias_conflicts(aliases: DataFrame, fixes: DataFrame) -> DataFrame:
     """Advisories that name the same alias but report different fixed versions
     for the same package.

@@ -8,7 +8,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisory_lake.functions.dates import parse_instant, utc_date
@@ -114,12 +114,31 @@ def newest_per_id(rows: DataFrame) -> DataFrame:
         "vulnerability_id", "b.source", "b.batch_date", "b.modified", "b.summary", "b.instant")
 
 
-def merge_current(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Upsert ``changes`` into ``current`` by id; an older change never
-    replaces a newer one and replaying changes alters nothing."""
-    cols = ["vulnerability_id", "source", "batch_date", "modified", "summary", "instant"]
-    merged = changes.select(*cols) if current is None else current.select(*cols).unionByName(changes.select(*cols))
-    return newest_per_id(merged)
+def current_documents(valid: DataFrame) -> DataFrame:
+    """The document behind each advisory's current state: vulnerability_id, source,
+    batch_date, instant and body.
+
+    ``valid`` has id, modified, summary, source, batch_date and body.  Documents are
+    compared as in ``newest_per_id``; if several fit, the greatest body counts.
+    """
+    newest = F.max(F.struct(parse_instant(F.col("modified")).alias("instant"), "batch_date", "source", "modified", "summary", "body"))
+    return (valid.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("vulnerability_id")).agg(newest.alias("b"))
+            .filter(F.col("b.instant").isNotNull()).select("vulnerability_id", "b.source", "b.batch_date", "b.instant", "b.body"))
+
+
+def state_changes(rows: DataFrame) -> DataFrame:
+    """Of the rows of each id, those that were its current state from their batch
+    date on: newer than everything of earlier dates, and the newest of their own.
+
+    The rows left out never matter again, so the result of earlier calls can stand
+    for all rows they saw.  An id has one row per date when its dates are compared.
+    """
+    row = F.struct("instant", "batch_date", "source", "modified", "summary")
+    daily = rows.groupBy("vulnerability_id", "batch_date").agg(F.max(row).alias("b"))
+    by_date = Window.partitionBy("vulnerability_id").orderBy("batch_date")
+    until = daily.withColumns({"state": F.max("b").over(by_date), "before": F.max("b").over(by_date.rowsBetween(Window.unboundedPreceding, -1))})
+    return until.filter(~F.col("state").eqNullSafe(F.col("before"))).select(
+        "vulnerability_id", "b.source", "b.batch_date", "b.modified", "b.summary", "b.instant")
 
 
 CHANGE_FIELDS = ("summary", "details", "aliases", "affected", "severity", "published", "withdrawn")

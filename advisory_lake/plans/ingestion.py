@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from advisory_lake.functions.dates import parse_instant
+from advisory_lake.functions.json import is_object_text, strict_json_value, string_member
 from advisory_lake.operators import validate
 from advisory_lake.plans.daily import Lake, land_zones
 from advisory_lake.plans.joins import join_configured
+from advisory_lake.plans.storage import materialize
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives as arch
 from advisory_lake.sources.documents import enabled_sources
@@ -72,3 +75,40 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
     stored = spark.read.schema(ARCHIVE_REPORT_SCHEMA).option("basePath", f"{lake.root}/archive_report").parquet(
         f"{lake.root}/archive_report")
     return stored.select("path", "source", "batch_date", "file_name", "status", "missing_fields")
+
+
+def reconcile_snapshots(archives: DataFrame, feed_sources: DataFrame, loaded: DataFrame, scratch: str) -> DataFrame:
+    """Advisories whose loaded versions are out of step with their feed's newest
+    complete snapshot: source, batch_date (of the snapshot), vulnerability_id and
+    state (``missing``: never loaded, ``gone``: no longer in the feed, ``behind``:
+    the feed has a later version).
+
+    A snapshot is all archives of a feed and date, and complete if all can be read.
+    ``loaded`` has source, batch_date, id and modified of valid documents; those
+    later than the snapshot do not count.  Archives are unpacked once, and only ids
+    and instants are kept of their members.
+    """
+    enabled = join_configured(archives, enabled_sources(feed_sources), "source")
+    members = arch.archive_members(enabled)
+    doc = F.when(is_object_text(F.col("body")), strict_json_value(F.col("body")))
+    listed = F.coalesce(F.col("error").isNull() & arch.is_document_member(F.col("member_name")), F.lit(False))
+    held = materialize(members.select(
+        "source", "batch_date", "error", F.when(listed, doc).alias("doc")).select(
+        "source", "batch_date", "error", string_member(F.col("doc"), "id").alias("id"),
+        parse_instant(string_member(F.col("doc"), "modified")).alias("instant")), scratch)
+    unreadable = held.filter(F.col("error").isNotNull()).select("source", "batch_date").distinct()
+    complete = (arch.with_batch_date(enabled.select("source", "modification_time")).select("source", "batch_date").distinct()
+                .join(unreadable, ["source", "batch_date"], "left_anti"))
+    newest = materialize(complete.groupBy("source").agg(F.max("batch_date").alias("snapshot")), scratch)
+    there = held.join(newest, "source").filter(F.col("batch_date") == F.col("snapshot"))
+    here = loaded.withColumn("instant", parse_instant(F.col("modified"))).join(newest, "source").filter(F.col("batch_date") <= F.col("snapshot"))
+    columns = ["source", "snapshot", "id", "instant"]
+    sides = (there.select(*columns, F.lit(True).alias("in_feed")).unionByName(here.select(*columns, F.lit(False).alias("in_feed")))
+             .filter(F.col("id").isNotNull()).groupBy("source", "snapshot", "id").agg(
+                 F.bool_or("in_feed").alias("held"), F.bool_or(~F.col("in_feed")).alias("loaded"),
+                 F.max(F.when(F.col("in_feed"), F.col("instant"))).alias("held_at"),
+                 F.max(F.when(~F.col("in_feed"), F.col("instant"))).alias("loaded_at")))
+    behind = F.col("held_at").isNotNull() & (F.col("loaded_at").isNull() | (F.col("held_at") > F.col("loaded_at")))
+    state = F.when(~F.col("loaded"), "missing").when(~F.col("held"), "gone").when(behind, "behind")
+    return sides.select("source", F.col("snapshot").alias("batch_date"), F.col("id").alias("vulnerability_id"), state.alias("state")).filter(
+        F.col("state").isNotNull())

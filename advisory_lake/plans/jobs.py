@@ -26,6 +26,7 @@ from advisory_lake.operators import (
     severity,
     similarity,
     validate,
+    versions,
 )
 from advisory_lake.plans import current, daily, ingestion, storage
 from advisory_lake.plans.joins import join_configured
@@ -332,10 +333,50 @@ def open_exposure_by_ecosystem(spark: SparkSession, tables_dir: str) -> DataFram
     return packages.open_exposure(entries, clusters, advisories.select("batch_date"))
 
 
+def flaw_catalog(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The catalog of flaws, stored under ``path`` (by default a new folder) in place
+    of the one before."""
+    path = path or storage.new_job_folder(spark, "flaw_catalog")
+    newest = storage.materialize(current_advisory_documents(spark, tables_dir, f"{path}_steps"), f"{path}_steps")
+    catalog = graph.flaw_catalog(newest, alias_clusters(spark, tables_dir))
+    catalog.write.mode("overwrite").parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
+
+
 def near_duplicate_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_advisories(valid_advisories(spark, tables_dir))
 
 
+# --------------------------------------------------------------------------- affected versions
+
+def current_advisory_documents(spark: SparkSession, tables_dir: str, scratch: str) -> DataFrame:
+    """The newest document of every advisory, typed and stored once."""
+    valid = validate.valid_documents(landed_documents(spark, tables_dir).select("source", "batch_date", "body"))
+    newest = storage.materialize(history.current_documents(flatten.read_advisory(valid, ("id", "modified", "summary"))), scratch)
+    return flatten.read_advisory(validate.with_json(newest))
+
+
+def _versions_and_entries(spark: SparkSession, tables_dir: str, scratch: str) -> tuple[DataFrame, DataFrame]:
+    listed = affected_versions(spark, tables_dir).select(*versions.VERSION).dropna().distinct()
+    entries = versions.affected_entries(current_advisory_documents(spark, tables_dir, scratch))
+    return storage.materialize(listed, scratch), storage.materialize(entries, scratch)
+
+
+def match_versions(spark: SparkSession, tables_dir: str, installed: DataFrame | None = None) -> DataFrame:
+    """Advisories that affect each installed version (ecosystem, package_name,
+    version; by default all versions that advisories list)."""
+    scratch = storage.new_job_folder(spark, "match_versions")
+    listed, entries = _versions_and_entries(spark, tables_dir, scratch)
+    return versions.match_versions(listed if installed is None else installed, entries, scratch)
+
+
+def safe_upgrades(spark: SparkSession, tables_dir: str, installed: DataFrame | None = None) -> DataFrame:
+    """The nearest higher version without a known flaw for each affected one."""
+    scratch = storage.new_job_folder(spark, "safe_upgrades")
+    listed, entries = _versions_and_entries(spark, tables_dir, scratch)
+    return versions.safe_upgrades(listed if installed is None else installed, entries, scratch)
+
+
 # --------------------------------------------------------------------------- archives
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +401,13 @@ def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingestion.ingest_archives(spark, tables.feed_archives(spark, tables_dir), feeds, lake)
 
 
+def reconcile_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = validate.valid_documents(landed_documents(spark, tables_dir).select("source", "batch_date", "body"))
+    return ingestion.reconcile_snapshots(
+        tables.feed_archives(spark, tables_dir), tables.feed_sources(spark, tables_dir),
+        flatten.read_advisory(valid, ("id", "modified")), storage.new_job_folder(spark, "reconcile_snapshots"))
+
+
 # --------------------------------------------------------------------------- stored tables
 
 def _lake(spark: SparkSession, job: str) -> daily.Lake:
@@ -490,10 +538,36 @@ def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    adv = valid_advisories(spark, tables_dir)
+    """The current state of every advisory, all days merged at once."""
     state = current.CurrentState(storage.new_job_folder(spark, "current_advisories"))
-    changes = history.latest_key(adv).persist(StorageLevel.MEMORY_AND_DISK)
-    for day in _days(changes):
-        state.merge(spark, changes.filter(F.col("batch_date") == F.lit(day)))
-    changes.unpersist()
+    state.merge(spark, history.latest_key(valid_advisories(spark, tables_dir)))
     return state.read(spark).drop("instant")
+
+
+def advisory_validity(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every state of each advisory with the dates it was in force, kept as a table
+    under ``path`` (by default a new folder).  Merging the same days again changes
+    nothing."""
+    states = current.StateHistory(path or storage.new_job_folder(spark, "advisory_validity"))
+    states.merge(spark, history.latest_key(valid_advisories(spark, tables_dir)))
+    return states.validity(spark)
+
+
+def store_tables(spark: SparkSession, tables_dir: str, path: str, table_format: str = "parquet") -> None:
+    """Write both advisory tables under ``path``, replacing the days they have.
+    Documents are parsed once."""
+    typed = storage.materialize(valid_advisories(spark, tables_dir).select(
+        "batch_date", "id", "summary", "details", "aliases", "modified", "published", "schema_version", "affected"), f"{path}/steps")
+    sink.write_partitioned(flatten.vulnerabilities(typed), f"{path}/vulnerabilities", table_format=table_format)
+    sink.write_partitioned(flatten.fixed_versions(typed), f"{path}/fixed_versions", table_format=table_format)
+
+
+def serve_lookups(spark: SparkSession, tables_dir: str, table_format: str = "parquet", path: str | None = None) -> DataFrame:
+    """Answers to all logged look-ups, from tables stored in ``table_format``; SQL
+    finds the tables as ``vulnerabilities`` and ``fixed_versions``."""
+    path = path or storage.new_job_folder(spark, "serve_lookups")
+    store_tables(spark, tables_dir, path, table_format)
+    headers = sink.read_partitioned(spark, f"{path}/vulnerabilities", VULNERABILITIES, table_format=table_format)
+    fixes = sink.read_partitioned(spark, f"{path}/fixed_versions", FIXED_VERSIONS, table_format=table_format)
+    lookup.register_views(headers, fixes)
+    return lookup.served_lookups(tables.lookup_terms(spark, tables_dir), headers, fixes)

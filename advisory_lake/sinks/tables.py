@@ -1,6 +1,6 @@
-"""Date-partitioned Parquet tables with replace-a-day semantics.
+"""Date-partitioned tables (Parquet by default) with replace-a-day semantics.
 
-Tables are folders of Parquet files partitioned ``year=YYYY/month=MM/day=DD``
+Tables are folders of files partitioned ``year=YYYY/month=MM/day=DD``
 (or ``batch_date=...`` for the zones and reports).  Writes replace the days
 they carry by default (dynamic partition overwrite, set per write so the
 session is left alone); ``mode="append"`` adds rows instead.  A rebuilt day
@@ -39,8 +39,8 @@ def day_folder(path: str, day: date, by: Sequence[str] = DATE_PARTITIONS) -> str
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = DATE_PARTITIONS,
                       mode: str = REPLACE, max_records_per_file: int | None = None,
-                      spread_keys: Sequence[str] | None = None) -> None:
-    """Write ``df`` partitioned by ``by``.
+                      spread_keys: Sequence[str] | None = None, table_format: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``by``, in any file format that Spark can write.
 
     ``replace`` overwrites only the partitions present in ``df``; ``append``
     adds files.  Rows are rebalanced on ``spread_keys`` (default ``by``)
@@ -52,13 +52,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = DATE_PARTITI
     if mode not in (REPLACE, APPEND):
         raise ValueError(f"mode must be {REPLACE!r} or {APPEND!r}")
     keys = list(spread_keys or by)
-    writer = df.hint("rebalance", *keys).write.partitionBy(*by)
+    writer = df.hint("rebalance", *keys).write.format(table_format).partitionBy(*by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if mode == APPEND:
-        writer.mode("append").parquet(path)
+        writer.mode("append").save(path)
     else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def clear_days(spark: SparkSession, path: str, days: Iterable[date], schema: T.StructType,
@@ -71,7 +71,7 @@ def clear_days(spark: SparkSession, path: str, days: Iterable[date], schema: T.S
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     by: Sequence[str] = DATE_PARTITIONS) -> DataFrame:
+                     by: Sequence[str] = DATE_PARTITIONS, table_format: str = "parquet") -> DataFrame:
     """Read a partitioned table with partition values as text.
 
     Without ``schema`` the schema is first merged over all files (later
@@ -80,11 +80,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
     as NULL.
     """
     if schema is None:
-        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+        merged = spark.read.format(table_format).option("mergeSchema", True).load(path).schema
         data = [f for f in merged.fields if f.name not in by]
         parts = [T.StructField(c, T.DateType() if c == "batch_date" else T.StringType()) for c in by]
         schema = T.StructType(data + parts)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return spark.read.format(table_format).schema(schema).option("basePath", path).load(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

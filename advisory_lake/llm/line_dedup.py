@@ -58,8 +58,19 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["seq", "pos", "symbol", "line", "ahead", "back"])
 
 
-def repeated_windows(first: DataFrame) -> DataFrame:
-    """Sufficient windows (seq, pos, n_lines) that have an earlier copy."""
+def _spared(copies: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the later copies, those whose original is in another document of the same
+    group: the first one in each document."""
+    own = groups.select(F.col("doc_id").alias("seq"), "component_id")
+    of_original = groups.select(F.col("doc_id").alias("_doc_id"), F.col("component_id").alias("_component_id"))
+    return (copies.filter(F.col("seq") != F.col("original.seq")).join(own, "seq")
+            .join(of_original, F.col("original.seq") == F.col("_doc_id")).filter(F.col("component_id") == F.col("_component_id"))
+            .groupBy("seq", "n_lines", "head", "tail").agg(F.min("pos").alias("pos")))
+
+
+def repeated_windows(first: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Sufficient windows (seq, pos, n_lines) that have an earlier copy, in
+    another group of documents where ``groups`` tells their groups."""
     windows = tables.saved(
         first.filter("ahead > 0").select("seq", "pos", F.col("ahead").alias("n_lines"))
         .unionByName(first.filter("back > 0").select("seq", (F.col("pos") - F.col("back") + 1).alias("pos"), F.col("back").alias("n_lines")))
@@ -73,7 +84,11 @@ def repeated_windows(first: DataFrame) -> DataFrame:
         named = tables.saved(fit.join(head, ["seq", "pos"]).join(
             tail, (F.col("seq") == F.col("_seq")) & (F.col("pos") + F.col("n_lines") - length == F.col("_pos"))).drop("_seq", "_pos"))
         original = tables.saved(named.groupBy("n_lines", "head", "tail").agg(F.min(F.struct("seq", "pos")).alias("original")))
-        copies = named.join(original, ["n_lines", "head", "tail"]).filter(F.struct("seq", "pos") > F.col("original")).select("seq", "pos", "n_lines")
+        copies = named.join(original, ["n_lines", "head", "tail"]).filter(F.struct("seq", "pos") > F.col("original"))
+        if groups is not None:
+            copies = tables.saved(copies)
+            copies = copies.join(_spared(copies, groups), ["seq", "pos", "n_lines", "head", "tail"], "left_anti")
+        copies = copies.select("seq", "pos", "n_lines")
         later = copies if later is None else later.unionByName(copies)
         length *= 2
         if length <= longest:
@@ -81,24 +96,32 @@ def repeated_windows(first: DataFrame) -> DataFrame:
     return windows.limit(0) if later is None else later
 
 
-def dedupe(documents: DataFrame) -> DataFrame:
+def dedupe(documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The documents with later copies of repeated runs deleted from ``text``.
 
     Adds ``n_deleted_lines``.  The first copy is the one in the document with
     the smallest doc_id, and there the first from the top.  Lines without a
     word neither count nor go.  A text that consists of later copies only
     becomes empty; null stays null.
+
+    ``groups`` (doc_id, component_id) names groups of near copies that a later step
+    will reduce to one document.  Lines that a group repeats only within itself then
+    stay in all its documents, and lines repeated from elsewhere go from all, so
+    near copies remain near copies.
+
+    Texts and deletions are always brought together by a shuffle join, so the cost
+    grows in proportion to the texts.
     """
     lines = tables.saved(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_lines, _LINES))
     first = suffix_ranks.first_ranks(lines, ["line", "ahead", "back"])
-    covered = (repeated_windows(first)
+    covered = (repeated_windows(first, groups)
                .select("seq", F.explode(F.sequence("pos", F.col("pos") + F.col("n_lines") - 1)).alias("pos")).distinct())
-    gone = tables.saved(covered.join(first, ["seq", "pos"]).groupBy(F.col("seq").alias("_id")).agg(F.collect_list("line").alias("_gone")))
-    rest = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    return documents.join(gone, F.col("doc_id") == F.col("_id"), "left").select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text") if c == "text"
-          else documents[c] for c in documents.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_deleted_lines"))
+    gone = tables.saved(covered.join(first, ["seq", "pos"]).groupBy(F.col("seq").alias("doc_id")).agg(F.collect_list("line").alias("gone")))
+    text = F.col("row.text")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(gone.hint("merge"), "doc_id", "left")
+    return rows.select(F.col("row").withField("text", F.when(F.col("gone").isNull(), text).otherwise(rest)).alias("row"),
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted_lines")).select("row.*", "n_deleted_lines")
 
 
 def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -202,6 +202,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_mixed(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents as often as they appear in the mixed corpus."""
     copies = tables.saved(mix(documents, labelled_documents(documents, labels)).filter("copies > 0")
-                          .select(F.col("doc_id").alias("_id"), "copies"))
-    return (documents.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns))
+                          .select("doc_id", "copies"))
+    return (documents.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

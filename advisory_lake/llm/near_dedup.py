@@ -250,5 +250,4 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near copies of documents with a smaller id."""
-    kept = near_duplicates(documents).filter("kept").select(F.col("doc_id").alias("_id"))
-    return documents.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    return documents.join(near_duplicates(documents).filter("kept").select("doc_id"), "doc_id", "left_semi")

@@ -213,5 +213,4 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, unchanged."""
-    verdicts = judge(documents).filter("kept").select(F.col("doc_id").alias("_id"))
-    return documents.join(verdicts, F.col("doc_id") == F.col("_id"), "left_semi")
+    return documents.join(judge(documents).filter("kept").select("doc_id"), "doc_id", "left_semi")

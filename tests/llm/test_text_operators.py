@@ -75,6 +75,28 @@ def test_later_copies_of_lines_go(documents):
     assert line_dedup.dedupe(documents.limit(0)).count() == 0
 
 
+def test_near_copies_are_cut_alike(spark):
+    """Lines of a group of near copies stay in all its documents, except those that
+    another document has first."""
+    rng = random.Random(13)
+    lines = [sentence(rng, 15) for _ in range(8)]
+    texts = ["\n".join([lines[0], sentence(rng, 40)]), "\n".join(lines), "\n".join([*lines[:7], lines[7] + " ka", lines[2]]), "\n".join(lines[3:5])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (3, 3)], "doc_id long, component_id long")
+    found = by_id(line_dedup.dedupe(rows, groups))
+    assert [found[i].text for i in range(4)] == [texts[0], "\n".join(lines[1:]), "\n".join([*lines[1:7], lines[7] + " ka"]), ""]
+    assert by_id(line_dedup.dedupe(rows))[2].text == lines[7] + " ka"
+
+
+def test_extra_columns_may_have_any_name(documents):
+    names = ["_id", "copies", "row", "gone", "kept", "component_id", "grp"]
+    rows = documents.select("*", *[documents.bucket.alias(n) for n in names])
+    marked = documents.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality", "0 AS toxic")
+    for result in (line_dedup.dedupe(rows).drop("n_deleted_lines"), quality_rules.keep_good(rows), near_dedup.keep_one_of_each(rows), mixing.keep_mixed(rows, marked)):
+        assert result.columns == rows.columns
+        assert {tuple(r[n] for n in names) for r in result.collect()} == {("x",) * len(names)}
+
+
 def test_near_copies_form_groups(documents):
     found = by_id(near_dedup.near_duplicates(documents))
     groups = Counter(r.component_id for r in found.values())

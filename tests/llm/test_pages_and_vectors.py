@@ -26,9 +26,10 @@ def test_article_and_boilerplate(spark):
     notice = "we use cookies to make this site work better for you and others"
     pages = [(1, "http://h/1", "<nav>menu</nav><article><h1>A &amp; B</h1><p>one\n two<div class='ad'>buy</div></article><footer>f</footer>"),
              (2, "http://h/2", f"<div>{notice}</div><p>only here</p>"), (3, "http://h/3", f"<div>{notice}</div><p>and there</p>"),
-             (4, "http://other/", f"<div>{notice}</div>"), (5, None, None), (6, "http://h/6", "")]
+             (4, "http://other/", f"<div>{notice}</div>"), (5, None, None), (6, "http://h/6", ""),
+             (7, "http://h/7", f"<div>{notice}</div><p>one story {notice.upper()}</p>"), (8, "http://h/7?print", f"<div>{notice}</div><p>one story {notice.upper()}</p>")]
     found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found == {1: "A & B one two", 2: "only here", 3: "and there", 4: notice, 5: "", 6: ""}
+    assert found == {1: "A & B one two", 2: "only here", 3: "and there", 4: notice, 5: "", 6: "", 7: f"one story {notice.upper()}", 8: f"one story {notice.upper()}"}
 
 
 def test_passes_find_close_pairs_in_a_large_label():

@@ -19,8 +19,10 @@ def reject_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without later copies of repeated runs of lines."""
-    shorter = line_dedup.dedupe(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without later copies of repeated runs of lines.  Near copies are
+    cut alike, so that the next stage still knows them."""
+    groups = tables.saved(near_dedup.near_duplicates(docs))
+    shorter = line_dedup.dedupe(docs, groups).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return shorter.select(*docs.columns)
 
 

@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 from advisory_lake.functions.dates import date_stamps
 from advisory_lake.functions.json import string_member, typed_member
 from advisory_lake.operators.validate import DOC
-from advisory_lake.schema import AFFECTED_TYPE, REFERENCES_TYPE, SEVERITY_TYPE
+from advisory_lake.schema import AFFECTED_PARTS, REFERENCES_TYPE, SEVERITY_TYPE, affected_type
 
 HEADER_TEXT_FIELDS = ("id", "summary", "details", "modified", "published", "schema_version", "withdrawn")
 
 
-def read_advisory(valid: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+def read_advisory(valid: DataFrame, fields: tuple[str, ...] = (),
+                  affected: tuple[str, ...] = tuple(AFFECTED_PARTS)) -> DataFrame:
     """Adds typed advisory columns read from ``_doc`` and drops ``_doc``.
 
     Text fields (``id``, ``summary``, ...) are NULL unless they hold a JSON
     string.  ``aliases`` is an array of text (a bare string reads as NULL);
     ``affected``, ``severity`` and ``references`` are typed lists.  Pass
     ``fields`` to read only some of them; Catalyst drops any that a later
-    projection does not use.
+    projection does not use.  ``affected`` names the parts of affected entries to
+    read: every part costs time, long version lists most.
     """
     doc = F.col(DOC)
     columns: dict[str, Column] = {f: string_member(doc, f) for f in HEADER_TEXT_FIELDS}
     columns["aliases"] = typed_member(doc, "aliases", "array<string>")
-    columns["affected"] = typed_member(doc, "affected", AFFECTED_TYPE)
+    columns["affected"] = typed_member(doc, "affected", affected_type(affected))
     columns["severity"] = typed_member(doc, "severity", SEVERITY_TYPE)
     columns["references"] = typed_member(doc, "references", REFERENCES_TYPE)
     if fields:

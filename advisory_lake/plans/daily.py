@@ -212,7 +212,8 @@ def build_days(spark: SparkSession, lake: Lake, days: Iterable[date], mode: str
     days = sorted(set(days))
     run_id = uuid.uuid4().hex
     valid = documents if documents is not None else validated_documents(spark, lake, days)
-    parsed = flatten.read_advisory(validate.with_json(valid.select("source", "batch_date", "file_name", "body")))
+    parsed = flatten.read_advisory(validate.with_json(valid.select("source", "batch_date", "file_name", "body")),
+                                   affected=("package", "ranges"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         built = {
@@ -311,6 +312,8 @@ def backfill(spark: SparkSession, documents: DataFrame, lake: Lake, days: Iterab
     batch_date, documents, valid, vulnerabilities_rows, fixed_versions_rows
     (zeros for a date without documents)."""
     days = sorted(set(days))
+    if not days:
+        return spark.createDataFrame([], "batch_date date, documents long, valid long, vulnerabilities_rows long, fixed_versions_rows long")
     for run in plan_runs(documents, days, documents_per_run):
         ingest_days(spark, documents, lake, run)
         build_days(spark, lake, run, mode=mode)

@@ -70,6 +70,9 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
                         ARCHIVE_REPORT_SCHEMA, ("batch_date",))
         missing = arch.missing_sources(archives, feed_sources)
         sink.write_partitioned(missing, f"{lake.root}/missing_sources", by=("batch_date",))
+        still_missing = {r.batch_date for r in missing.select("batch_date").distinct().collect()}
+        sink.clear_days(spark, f"{lake.root}/missing_sources", [d for d in days if d not in still_missing],
+                        missing.schema, ("batch_date",))
     finally:
         members.unpersist()
     stored = spark.read.schema(ARCHIVE_REPORT_SCHEMA).option("basePath", f"{lake.root}/archive_report").parquet(

@@ -30,7 +30,7 @@ from advisory_lake.operators import (
 )
 from advisory_lake.plans import current, daily, ingestion, storage
 from advisory_lake.plans.joins import join_configured
-from advisory_lake.schema import FIXED_VERSIONS, VULNERABILITIES
+from advisory_lake.schema import AFFECTED_PARTS, FIXED_VERSIONS, VULNERABILITIES
 from advisory_lake.sinks import tables as sink
 from advisory_lake.sources import archives, documents, tables
 
@@ -48,10 +48,11 @@ def landed_documents(spark: SparkSession, tables_dir: str, days: list[date] | No
     return documents.configured_documents(files, tables.feed_sources(spark, tables_dir))
 
 
-def valid_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid documents of all batch dates with the typed advisory columns."""
+def valid_advisories(spark: SparkSession, tables_dir: str, affected: tuple[str, ...] = tuple(AFFECTED_PARTS)) -> DataFrame:
+    """Valid documents of all batch dates with the typed advisory columns, of
+    affected entries only the parts in ``affected``."""
     docs = landed_documents(spark, tables_dir).select("source", "batch_date", "file_name", "body")
-    return flatten.read_advisory(validate.valid_documents(docs))
+    return flatten.read_advisory(validate.valid_documents(docs), affected=affected)
 
 
 # --------------------------------------------------------------------------- scans and verdicts
@@ -106,39 +107,39 @@ def stamp_batch_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.explode_affected(valid_advisories(spark, tables_dir)).drop("entry")
+    return flatten.explode_affected(valid_advisories(spark, tables_dir, ("package",))).drop("entry")
 
 
 def explode_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = flatten.explode_affected(valid_advisories(spark, tables_dir))
+    entries = flatten.explode_affected(valid_advisories(spark, tables_dir, ("package", "ranges")))
     return flatten.explode_ranges(entries).select(
         "vulnerability_id", "batch_date", "entry_index", "range_index", "range_type", "event_count")
 
 
 def explode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.all_events(valid_advisories(spark, tables_dir)).select(
+    return flatten.all_events(valid_advisories(spark, tables_dir, ("package", "ranges"))).select(
         "vulnerability_id", "batch_date", "entry_index", "range_index", "event_index",
         "introduced", "fixed", "last_affected")
 
 
 def event_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.event_columns(valid_advisories(spark, tables_dir))
+    return flatten.event_columns(valid_advisories(spark, tables_dir, ("package", "ranges")))
 
 
 def fixed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.fixed_versions(valid_advisories(spark, tables_dir))
+    return flatten.fixed_versions(valid_advisories(spark, tables_dir, ("package", "ranges")))
 
 
 def fixed_versions_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.fixed_versions(valid_advisories(spark, tables_dir), pair_introduced=True)
+    return flatten.fixed_versions(valid_advisories(spark, tables_dir, ("package", "ranges")), pair_introduced=True)
 
 
 def affected_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.affected_versions(valid_advisories(spark, tables_dir))
+    return flatten.affected_versions(valid_advisories(spark, tables_dir, ("package", "versions")))
 
 
 def git_fix_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.git_fix_commits(valid_advisories(spark, tables_dir))
+    return flatten.git_fix_commits(valid_advisories(spark, tables_dir, ("package", "ranges")))
 
 
 def severity_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def severity_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unfixed_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.unfixed_packages(valid_advisories(spark, tables_dir))
+    return flatten.unfixed_packages(valid_advisories(spark, tables_dir, ("package", "ranges")))
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +327,7 @@ def open_exposure_by_ecosystem(spark: SparkSession, tables_dir: str) -> DataFram
     """Parses the documents once; the alias graph and the entries share the result."""
     folder = storage.new_job_folder(spark, "open_exposure")
     advisories = storage.materialize(
-        valid_advisories(spark, tables_dir).select("id", "aliases", "batch_date", "affected"), folder)
+        valid_advisories(spark, tables_dir, ("package", "ranges")).select("id", "aliases", "batch_date", "affected"), folder)
     clusters = graph.connected_components(*graph.alias_graph(advisories), folder)
     entries = flatten.explode_affected(advisories).withColumn(
         "has_fix", flatten.names_fix(flatten.entry_events(F.col("entry"))))
@@ -556,7 +557,7 @@ def advisory_validity(spark: SparkSession, tables_dir: str, path: str | None = N
 def store_tables(spark: SparkSession, tables_dir: str, path: str, table_format: str = "parquet") -> None:
     """Write both advisory tables under ``path``, replacing the days they have.
     Documents are parsed once."""
-    typed = storage.materialize(valid_advisories(spark, tables_dir).select(
+    typed = storage.materialize(valid_advisories(spark, tables_dir, ("package", "ranges")).select(
         "batch_date", "id", "summary", "details", "aliases", "modified", "published", "schema_version", "affected"), f"{path}/steps")
     sink.write_partitioned(flatten.vulnerabilities(typed), f"{path}/vulnerabilities", table_format=table_format)
     sink.write_partitioned(flatten.fixed_versions(typed), f"{path}/fixed_versions", table_format=table_format)

@@ -9,13 +9,19 @@ REQUIRED_KEYS: tuple[str, ...] = ("id", "aliases", "affected", "modified")
 
 # Typed read of the nested ``affected`` list.  ``repo`` is not part of the
 # advisory schema proper but is kept so GIT fix commits can be reported.
-AFFECTED_TYPE = (
-    "array<struct<"
-    "package:struct<name:string,ecosystem:string,purl:string>,"
-    "ranges:array<struct<type:string,repo:string,events:array<map<string,string>>>>,"
-    "versions:array<string>,"
-    "database_specific:map<string,string>>>"
-)
+AFFECTED_PARTS: dict[str, str] = {
+    "package": "struct<name:string,ecosystem:string,purl:string>",
+    "ranges": "array<struct<type:string,repo:string,events:array<map<string,string>>>>",
+    "versions": "array<string>",
+    "database_specific": "map<string,string>",
+}
+
+
+def affected_type(parts: tuple[str, ...] = tuple(AFFECTED_PARTS)) -> str:
+    """Type of the ``affected`` list with only some parts of its entries."""
+    return f"array<struct<{','.join(f'{p}:{AFFECTED_PARTS[p]}' for p in parts)}>>"
+
+
 SEVERITY_TYPE = "array<struct<type:string,score:string>>"
 REFERENCES_TYPE = "array<struct<type:string,url:string>>"
 

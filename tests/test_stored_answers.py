@@ -4,7 +4,7 @@ import io
 import zipfile
 import zlib
 from collections import defaultdict
-from datetime import date, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import brute_force as bf
 import pytest
@@ -12,7 +12,7 @@ from conftest import MEDIUM, ODD, SMALL, bag
 from pyspark.sql import functions as F
 
 from advisory_lake.operators import history
-from advisory_lake.plans import current, jobs
+from advisory_lake.plans import current, daily, ingestion, jobs
 
 BOTH = pytest.mark.parametrize("tables_dir", [SMALL, ODD])
 
@@ -152,3 +152,24 @@ def test_snapshots_and_loaded_advisories(spark, tables_dir):
                 expected.add((source, day, i, state))
     found = bag(jobs.reconcile_snapshots(spark, tables_dir))
     assert set(found) == expected and max(found.values(), default=1) == 1 and (expected or tables_dir == ODD)
+
+
+def test_a_feed_that_arrives_late_is_no_longer_missing(spark, tmp_path):
+    """One feed's archive first, then those of both; the archives are made up."""
+    def archive(source):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as z:
+            z.writestr("A.json", "{}")
+        return f"feeds/{source}/all.zip", source, datetime(2025, 3, 2, 1), data.tell(), data.getvalue()
+
+    lake = daily.Lake(str(tmp_path / "lake"))
+    feeds = spark.createDataFrame([(s, True, "", date(2025, 1, 1)) for s in ("Go", "Hex")], "source string, enabled boolean, archive_url string, added_on date")
+    for sources, missing in ((["Go"], ["Hex"]), (["Go", "Hex"], [])):
+        archives = spark.createDataFrame([archive(s) for s in sources], "path string, source string, modification_time timestamp, length long, content binary")
+        ingestion.ingest_archives(spark, archives, feeds, lake)
+        stored = spark.read.schema("source string, batch_date date").parquet(f"{lake.root}/missing_sources")
+        assert [r.source for r in stored.collect()] == missing
+
+
+def test_no_days_to_load(spark, tmp_path):
+    assert jobs.backfill_days(spark, SMALL, []).count() == 0

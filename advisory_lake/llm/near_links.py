@@ -10,9 +10,11 @@ thus cost one comparison per member, and no link between groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,51 @@ from advisory_lake.plans.storage import new_job_folder
 MORE_LEADERS = 3
 
 
+def sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose ``key`` occurs in two or more of them, and a few others.
+
+    Rows are sorted once over range partitions and compared with their neighbours,
+    so a frequent key is spread over several tasks.  The first and last row of each
+    partition always stay, as their neighbours are elsewhere.  Columns are numbers
+    or booleans without nulls.
+    """
+    order = [key, *(c for c in rows.columns if c != key)]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, stays = None, True
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch])
+            new = np.zeros(table.num_rows, bool)
+            new[0] = True
+            for name in order:
+                value = table.column(name).to_numpy()
+                new[1:] |= value[1:] != value[:-1]
+            table = table.filter(pa.array(new)).combine_chunks()
+            value = table.column(key).to_numpy()
+            same = value[1:] == value[:-1]
+            keep = np.append(same, False)
+            keep[1:] |= same
+            keep[0] |= stays
+            last = table.num_rows - 1
+            held, stays = table.slice(last).to_batches()[0], keep[last]
+            yield from table.slice(0, last).filter(pa.array(keep[:last])).to_batches()
+        if held is not None:
+            yield held
+
+    return rows.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, rows.select(order).schema)
+
+
 def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach: float) -> DataFrame:
     """Pairs (u, v) of items at most ``reach`` apart.
 
-    ``members`` has (bucket, item).  ``measure`` takes pairs
+    ``members`` has distinct (bucket, item), stored.  ``measure`` takes pairs
     (a, b) and adds their ``distance``, a metric.  Every two items that share a
     bucket and are within reach of each other end up connected: by a link, or
     through a leader that both are linked with.
     """
-    shared = members.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).filter("a < b")
-    left = saved(members.join(saved(shared.select("bucket")), "bucket").distinct())
+    left = members
     found, rounds = [], []
     leaders_each = 1
     while not left.isEmpty():

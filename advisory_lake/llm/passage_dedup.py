@@ -1,21 +1,18 @@
 """Repeated passages inside documents, by MinHash banding of paragraphs.
 
-A copied passage need not start or end at a line break, nor have its line
-breaks where the original has them.  Texts are therefore cut where the words
-themselves say so: before a word whose hash is the smallest within REACH words
-on either side.  Copies of a passage are then cut alike, whatever stands around
-them.  Paragraphs hold about 13 words, and a shared run of some 20 to 30 words
-holds a whole one.
-
-Each text is cut in two ways.  The cut by words takes no notice of lines, so it
-finds passages that were wrapped anew.  The cut by lines also cuts around every
-line of more than REACH words, so it finds short passages that are whole lines;
-shorter lines are joined with each other.  No word is left out of either.
-
-Paragraphs are compared by five-word shingles: MinHash values in bands find
-candidates, the exact Jaccard index confirms them, and connected components
-form classes of copies.  The first occurrence of a class stays; the others are
-to be removed.
+Texts are cut in two ways.  Paragraphs are the lines of a text; lines of up to
+REACH words are joined with their like.  They are compared by five-word shingles:
+MinHash values in bands find candidates, the exact Jaccard index confirms them, and
+connected components form classes of near copies.
+
+A copied passage need not start or end at a line break, nor have its line breaks
+where the original has them.  Texts are therefore also cut where the words
+themselves say so: before a word whose hash is the smallest within REACH words on
+either side.  Copies of a passage are then cut alike, whatever stands around them.
+These pieces hold about 11 words, so that one differing word costs little, and
+copies of them are found by equality.
+
+The first occurrence of a class stays; the others are to be removed.
 """
 
 from __future__ import annotations
@@ -29,11 +26,11 @@ from pyspark.sql import functions as F
 
 from advisory_lake.llm import near_links, tables, words
 from advisory_lake.operators.graph import connected_components
-from advisory_lake.plans.storage import new_job_folder
+from advisory_lake.plans.storage import Steps, new_job_folder
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-REACH = 6
+REACH = 5
 #: Ways to cut a text.
 BY_WORDS, BY_LINES = "words", "lines"
 #: Repeated runs with fewer words, such as licence lines, are left alone.
@@ -41,7 +38,7 @@ MIN_RUN_WORDS = 20
 #: Six bands of two values find a pair at similarity 0.8 with probability
 #: 0.998, and every exact copy.
 BANDS, BAND_SIZE = 6, 2
-_PARAGRAPHS = "doc_id long, start int, n_words int, paragraph long, shingles array<int>, by_words boolean, by_lines boolean"
+_PARAGRAPHS = "doc_id long, by_lines boolean, start int, n_words int, paragraph long, shingles array<int>"
 
 
 def starts(found: words.Words) -> np.ndarray:
@@ -70,7 +67,14 @@ def _line_groups(found: words.Words, line: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(new), size)
 
 
+def _ids(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each run of values, in order."""
+    place = (np.arange(len(values)) - np.repeat(begin, size)).astype(np.uint64)
+    return words.mix(np.add.reduceat(words.mix(values + place * np.uint64(0x9E3779B97F4A7C15)), begin) + size.astype(np.uint64))
+
+
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both cuts of every text; only paragraphs of lines carry their shingles."""
     for batch in words.slices(batches):
         found = words.words_of(batch.column("text"))
         n = len(found.row)
@@ -79,26 +83,21 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, at = words.text_bytes(batch.column("text"))
         line = np.searchsorted(np.union1d(np.flatnonzero(data == 10), at[1:]), found.start, "right")
         first_word = words.spans(found.row, batch.num_rows)
-        by_words, by_lines = (np.flatnonzero(starts(found._replace(row=row))) for row in (found.row, _line_groups(found, line)))
-        for begin, other in ((by_words, by_lines), (by_lines, by_words)):
+        doc_ids = batch.column("doc_id").to_numpy()
+        for by_lines in (False, True):
+            new = np.diff(_line_groups(found, line), prepend=-1) != 0 if by_lines else starts(found)
+            begin = np.flatnonzero(new)
             size = np.diff(np.append(begin, n))
-            both = np.isin(begin, other) & np.isin(begin + size, np.append(other, n))
-            # A paragraph of both cuts must not be cut further by the other one.
-            both &= np.searchsorted(other, begin + size) - np.searchsorted(other, begin) == 1
-            of, hashes = words.shingles_of(found._replace(row=np.repeat(np.arange(len(begin)), size)), SHINGLE_WORDS)
-            # The id of a paragraph is a polynomial over its shingles in order.
-            cut = words.spans(of, len(begin))
-            place = (np.arange(len(of)) - cut[of]).astype(np.uint64)
-            ids = words.mix(np.add.reduceat(words.mix(hashes + place * np.uint64(0x9E3779B97F4A7C15)), cut[:-1]) + size.astype(np.uint64))
-            small = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
             row = found.row[begin]
-            out = pa.record_batch([
-                pa.array(batch.column("doc_id").to_numpy()[row]), pa.array((begin - first_word[row]).astype(np.int32)),
-                pa.array(size.astype(np.int32)), pa.array(ids.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(small)),
-                pa.array(both | (begin is by_words)), pa.array(both | (begin is by_lines)),
-            ], ["doc_id", "start", "n_words", "paragraph", "shingles", "by_words", "by_lines"])
-            yield out if begin is by_words else out.filter(pa.array(~both))
+            shingles = pa.nulls(len(begin), pa.list_(pa.int32()))
+            if by_lines:
+                of, hashes = words.shingles_of(found._replace(row=np.repeat(np.arange(len(begin)), size)), SHINGLE_WORDS)
+                small = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                shingles = pa.ListArray.from_arrays(pa.array(words.spans(of, len(begin)).astype(np.int32)), pa.array(small))
+            yield pa.record_batch([
+                pa.array(doc_ids[row]), pa.array(np.full(len(begin), by_lines)), pa.array((begin - first_word[row]).astype(np.int32)),
+                pa.array(size.astype(np.int32)), pa.array(_ids(found.hash, begin, size).view(np.int64)), shingles,
+            ], ["doc_id", "by_lines", "start", "n_words", "paragraph", "shingles"])
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,30 +141,39 @@ def repeated_passages(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     (true for the first occurrence).  Texts without words have no paragraphs.
 
     Paragraphs of the same cut never overlap, and a class holds those of one
-    cut.  A word is a later copy if any row that is not kept covers it.
+    cut.  A word is a later copy if any row that is not kept covers it.  Repeated
+    rows of the input count once.
     """
     spark = documents.sparkSession
+    steps = Steps(spark, new_job_folder(spark, "passages"))
     found = tables.saved(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_paragraphs, _PARAGRAPHS))
-    members = found.select("paragraph", "shingles").mapInArrow(_buckets, "bucket long, item long")
+    lines = found.filter("by_lines")
+    members = steps.save(lines.select("paragraph", "shingles").mapInArrow(_buckets, "bucket long, item long"), "members")
+    colliding = tables.saved(near_links.sharing(members, "bucket"))
+    steps.drop("members")
+    # A merge join at every size: the number of colliding paragraphs has no bound.
+    wanted = colliding.select(F.col("item").alias("paragraph")).distinct().hint("merge")
+    texts = tables.saved(lines.select("paragraph", "shingles").join(wanted, "paragraph", "left_semi"))
+    texts = tables.saved(texts.groupBy("paragraph").agg(F.first("shingles").alias("shingles")))
 
     def measure(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("paragraph")).unionByName(pairs.select(F.col("b").alias("paragraph"))).distinct()
-        texts = tables.saved(found.join(wanted, "paragraph", "left_semi").groupBy("paragraph").agg(F.first("shingles").alias("shingles")))
         a = texts.select(F.col("paragraph").alias("a"), F.col("shingles").alias("shingles_a"))
         b = texts.select(F.col("paragraph").alias("b"), F.col("shingles").alias("shingles_b"))
         return pairs.join(a, "a").join(b, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
             _distances, "a long, b long, distance double")
 
-    pairs = tables.saved(near_links.links(members, measure, 1 - min_similarity + 1e-12))
+    pairs = tables.saved(near_links.links(colliding, measure, 1 - min_similarity + 1e-12))
     nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node")))
     classes = tables.saved(connected_components(nodes, pairs, new_job_folder(spark, "passages"))
                            .select(F.col("node").alias("paragraph"), F.col("cluster").alias("class_id")))
-    cuts = F.array_compact(F.array(F.when(F.col("by_words"), BY_WORDS), F.when(F.col("by_lines"), BY_LINES)))
-    placed = (found.drop("shingles").join(classes, "paragraph", "left").withColumn("cut", F.explode(cuts)).select(
-        "doc_id", "cut", "start", "n_words", F.xxhash64(F.coalesce("class_id", "paragraph"), "cut").alias("class_id")))
+    place = ["doc_id", "start", "n_words", "by_lines"]
+    placed = (lines.join(classes, "paragraph", "left").select(F.coalesce("class_id", "paragraph").alias("class_id"), *place)
+              .unionByName(found.filter("not by_lines").select(F.col("paragraph").alias("class_id"), *place))
+              .withColumn("class_id", F.xxhash64("class_id", "by_lines")))
+    placed = tables.saved(near_links.sharing(placed, "class_id"))
     spread = tables.saved(placed.groupBy("class_id").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).filter(F.col("first.doc_id") < F.col("last")))
-    repeated = placed.join(spread, "class_id")
+    repeated = placed.join(spread, "class_id").withColumn("cut", F.when(F.col("by_lines"), BY_LINES).otherwise(BY_WORDS))
     in_text = Window.partitionBy("doc_id", "cut").orderBy("start")
     new_run = F.coalesce(F.lag(F.col("start") + F.col("n_words")).over(in_text) != F.col("start"), F.lit(True))
     runs = repeated.withColumn("new_run", new_run.cast("int")).withColumn("run", F.sum("new_run").over(in_text))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from advisory_lake.operators.flatten import entry_events, explode_affected, names_fix
 from advisory_lake.operators.severity import highest_score
-from advisory_lake.plans.storage import Steps
+from advisory_lake.plans.storage import Steps, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -100,6 +100,31 @@ def cluster_fixes(clusters: DataFrame, fixes: DataFrame) -> DataFrame:
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("advisories")))
 
 
+def repo_packages(entries: DataFrame, clusters: DataFrame, scratch: str) -> DataFrame:
+    """Packages that source repositories stand for, through linked advisories.
+
+    ``entries`` comes from ``explode_affected``.  One row per repository and package
+    that a cluster names together: repo, ecosystem, package_name, clusters (naming
+    both), repo_clusters (naming the repository and any package) and
+    unnamed_advisories (advisories that name the repository and never a package).
+    """
+    repos = F.transform(F.filter("entry.ranges", lambda r: (r["type"] == "GIT") & r["repo"].isNotNull()), lambda r: r["repo"])
+    named = materialize(
+        entries.filter(F.col("vulnerability_id").isNotNull())
+        .select("vulnerability_id", "ecosystem", "package_name", F.array_distinct(repos).alias("repos"))
+        .join(clusters.select(F.col("node").alias("vulnerability_id"), "cluster"), "vulnerability_id"), scratch)
+    with_repo = materialize(named.select("cluster", "vulnerability_id", F.explode("repos").alias("repo")).distinct(), scratch)
+    with_package = named.filter(F.col("package_name").isNotNull())
+    packages = materialize(with_package.select("cluster", "ecosystem", "package_name").distinct(), scratch)
+    in_cluster = materialize(with_repo.select("cluster", "repo").distinct(), scratch)
+    together = in_cluster.join(packages, "cluster").groupBy("repo", "ecosystem", "package_name").agg(F.count(F.lit(1)).alias("clusters"))
+    reached = in_cluster.join(packages, "cluster", "left_semi").groupBy("repo").agg(F.count(F.lit(1)).alias("repo_clusters"))
+    unnamed = (with_repo.join(with_package.select("vulnerability_id"), "vulnerability_id", "left_anti")
+               .groupBy("repo").agg(F.count_distinct("vulnerability_id").alias("unnamed")))
+    return together.join(reached, "repo").join(unnamed, "repo", "left").select(
+        "repo", "ecosystem", "package_name", "clusters", "repo_clusters", F.coalesce("unnamed", F.lit(0)).cast("long").alias("unnamed_advisories"))
+
+
 def flaw_catalog(current: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record per cluster of linked advisories, merged from their current documents.
 

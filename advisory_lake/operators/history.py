@@ -126,6 +126,23 @@ def current_documents(valid: DataFrame) -> DataFrame:
             .filter(F.col("b.instant").isNotNull()).select("vulnerability_id", "b.source", "b.batch_date", "b.instant", "b.body"))
 
 
+def document_states(valid: DataFrame) -> DataFrame:
+    """Every document that was the current one of its advisory: vulnerability_id,
+    valid_from, valid_to (the date from which another one held; NULL: still) and body.
+
+    Takes the same columns as ``current_documents`` and compares in the same way.  An
+    id has one row per batch date when its dates are compared.
+    """
+    newest = F.max(F.struct(parse_instant(F.col("modified")).alias("instant"), "source", "modified", "summary", "body"))
+    daily = (valid.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("vulnerability_id"), "batch_date").agg(newest.alias("b"))
+             .filter(F.col("b.instant").isNotNull()))
+    by_date = Window.partitionBy("vulnerability_id").orderBy("batch_date")
+    before = F.max("b.instant").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    # Of equal instants the later batch date counts.
+    held = daily.withColumn("before", before).filter(F.col("before").isNull() | (F.col("b.instant") >= F.col("before")))
+    return held.select("vulnerability_id", F.col("batch_date").alias("valid_from"), F.lead("batch_date").over(by_date).alias("valid_to"), "b.body")
+
+
 def state_changes(rows: DataFrame) -> DataFrame:
     """Of the rows of each id, those that were its current state from their batch
     date on: newer than everything of earlier dates, and the newest of their own.

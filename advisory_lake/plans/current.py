@@ -58,22 +58,37 @@ class StateTable:
         return newest, found
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, list(self._folders(spark)[1].values()))
+        return self._read(spark, list(self._folders(spark)[1].values())).filter(F.col("instant").isNotNull())
 
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return spark.read.schema(STATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STATE_SCHEMA)
 
     def merge(self, spark: SparkSession, changes: DataFrame) -> int:
         """Merge rows of ``history.latest_key``; returns the newest version number."""
+        changes = materialize(changes.select(*STATE_SCHEMA.fieldNames()), self.root)
+        return self._rewrite(spark, changes, lambda before: self.combine(before.unionByName(changes)))
+
+    def replace(self, spark: SparkSession, ids: DataFrame, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of all rows of ``ids`` (vulnerability_id), older
+        ones included.  An id without a new row keeps an empty one, which readers skip,
+        so that its bucket is written even if nothing else is in it."""
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields[1:]]
+        rows = rows.select(*STATE_SCHEMA.fieldNames())
+        gone = ids.select("vulnerability_id").distinct().join(rows, "vulnerability_id", "left_anti").select("vulnerability_id", *empty)
+        changes = materialize(rows.unionByName(gone), self.root)
+        return self._rewrite(spark, changes, lambda before: before.join(changes, "vulnerability_id", "left_anti").unionByName(changes))
+
+    def _rewrite(self, spark: SparkSession, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write the buckets of the ids in ``changes`` anew, with what ``change`` makes
+        of their rows."""
         columns = STATE_SCHEMA.fieldNames()
         bucket = F.pmod(F.xxhash64("vulnerability_id"), F.lit(self.buckets)).cast("int").alias("bucket")
-        changes = materialize(changes.select(*columns), self.root)
         touched = {r.bucket for r in changes.select(bucket).distinct().collect()}
         newest, folders = self._folders(spark)
         if not touched:
             return newest
         before = self._read(spark, [f for b, f in folders.items() if b in touched])
-        merged = self.combine(before.unionByName(changes)).select(*columns, bucket)
+        merged = change(before).select(*columns, bucket)
         merged.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite").parquet(f"{self.root}/v={newest + 1:06d}")
         return newest + 1
 

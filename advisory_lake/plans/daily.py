@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,11 @@ class Lake:
     def run_summary(self) -> str:
         return f"{self.root}/run_summary"
 
+    @property
+    def retractions(self) -> str:
+        """Days of feeds that were taken back; their documents stay in the zones."""
+        return f"{self.root}/retractions"
+
     @property
     def scratch(self) -> str:
         return f"{self.root}/_scratch"
@@ -189,11 +194,24 @@ def read_zones(spark: SparkSession, lake: Lake) -> DataFrame:
     return landed.select("source", "batch_date", "file_name", "status", "body")
 
 
+RETRACTIONS = "source string, first_day date, last_day date"
+
+
+def retracted(spark: SparkSession, lake: Lake) -> Column:
+    """Whether a document's feed was rolled back on its batch date.  There is one
+    small row per rollback."""
+    found = F.lit(False)
+    if sink.path_exists(spark, lake.retractions):
+        for r in spark.read.schema(RETRACTIONS).parquet(lake.retractions).distinct().collect():
+            found = found | (F.col("source").eqNullSafe(r.source) & F.col("batch_date").between(r.first_day, r.last_day))
+    return found
+
+
 def validated_documents(spark: SparkSession, lake: Lake, days: Iterable[date]) -> DataFrame:
-    """Valid documents of ``days`` from the zone store; the date and status
-    filters prune partitions, so only those folders are read."""
+    """Valid documents of ``days`` from the zone store, without those of feeds rolled
+    back; the filters prune partitions, so only the folders needed are read."""
     zones = read_zones(spark, lake)
-    return zones.filter((F.col("status") == "valid") & F.col("batch_date").isin(sorted(set(days))))
+    return zones.filter((F.col("status") == "valid") & F.col("batch_date").isin(sorted(set(days))) & ~retracted(spark, lake))
 
 
 # --------------------------------------------------------------------------- table build

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from advisory_lake.functions.dates import parse_instant
 from advisory_lake.functions.json import is_object_text, strict_json_value, string_member
-from advisory_lake.operators import validate
-from advisory_lake.plans.daily import Lake, land_zones
+from advisory_lake.operators import flatten, validate
+from advisory_lake.plans.daily import TABLES, Lake, build_days, land_zones, read_table
 from advisory_lake.plans.joins import join_configured
 from advisory_lake.plans.storage import materialize
 from advisory_lake.sinks import tables as sink
@@ -80,6 +80,49 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, feed_sources: Data
     return stored.select("path", "source", "batch_date", "file_name", "status", "missing_fields")
 
 
+def newest_snapshots(enabled: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """source and snapshot: the latest batch date of which all archives can be read."""
+    listed = arch.with_batch_date(enabled.select("source", "modification_time")).select("source", "batch_date").distinct()
+    return listed.join(unreadable, ["source", "batch_date"], "left_anti").groupBy("source").agg(F.max("batch_date").alias("snapshot"))
+
+
+def initial_load(spark: SparkSession, archives: DataFrame, feed_sources: DataFrame, landed: DataFrame, lake: Lake) -> DataFrame:
+    """Fill a new lake: each feed's newest complete snapshot whole, whatever day its
+    documents were modified on, then the valid documents ``landed`` after it.
+
+    Both tables then hold this load alone; archives that cannot be read are listed in
+    ``unreadable_archives`` beside them.  One row per loaded document: source,
+    batch_date, vulnerability_id, modified and fixes (its rows in fixed_versions).
+    Archives are unpacked once, and only documents fit to load are kept of them.
+    """
+    enabled = join_configured(archives, enabled_sources(feed_sources), "source")
+    members = arch.archive_members(enabled).select(
+        "path", "source", "batch_date", F.col("member_name").alias("file_name"), "body", "error", F.col("body").isNotNull().alias("readable"))
+    judged = validate.judge(members, readable="readable")
+    whole = (F.col("status") == "other_day") & (F.size(validate.missing_keys(F.col(validate.DOC))) == 0)
+    loads = arch.is_document_member(F.col("file_name")) & ((F.col("status") == "valid") | whole)
+    kept = F.when(F.col("error").isNotNull() | loads, F.array("body"))
+    found = materialize(judged.select("path", "source", "batch_date", "file_name", "error", F.explode(kept).alias("body")), lake.scratch)
+    unreadable = found.filter(F.col("error").isNotNull()).select("path", "source", "batch_date")
+    unreadable.write.mode("overwrite").parquet(f"{lake.root}/unreadable_archives")
+
+    newest = materialize(newest_snapshots(enabled, unreadable), lake.scratch)
+    columns = ["source", "batch_date", "file_name", "body"]
+    in_feed = found.filter(F.col("error").isNull()).join(newest, "source").filter(F.col("batch_date") == F.col("snapshot"))
+    later = landed.join(newest, "source", "left").filter(F.col("snapshot").isNull() | (F.col("batch_date") > F.col("snapshot")))
+    documents = materialize(in_feed.select(*columns).unionByName(later.select(*columns)), lake.scratch)
+    days = {r.batch_date for r in documents.select("batch_date").distinct().collect()}
+    for name in TABLES:
+        days |= set(sink.days_of(read_table(spark, lake, name)))
+    build_days(spark, lake, days, documents=documents)
+
+    typed = flatten.read_advisory(validate.with_json(documents), ("id", "modified", "affected"), affected=("ranges",))
+    events = F.flatten(F.transform("affected", flatten.entry_events))
+    fixes = F.size(F.filter(events, lambda e: e.getItem("fixed").isNotNull()))
+    return typed.select("source", "batch_date", F.col("id").alias("vulnerability_id"), "modified",
+                        F.when(F.col("affected").isNull(), 0).otherwise(fixes).cast("long").alias("fixes"))
+
+
 def reconcile_snapshots(archives: DataFrame, feed_sources: DataFrame, loaded: DataFrame, scratch: str) -> DataFrame:
     """Advisories whose loaded versions are out of step with their feed's newest
     complete snapshot: source, batch_date (of the snapshot), vulnerability_id and
@@ -100,9 +143,7 @@ def reconcile_snapshots(archives: DataFrame, feed_sources: DataFrame, loaded: Da
         "source", "batch_date", "error", string_member(F.col("doc"), "id").alias("id"),
         parse_instant(string_member(F.col("doc"), "modified")).alias("instant")), scratch)
     unreadable = held.filter(F.col("error").isNotNull()).select("source", "batch_date").distinct()
-    complete = (arch.with_batch_date(enabled.select("source", "modification_time")).select("source", "batch_date").distinct()
-                .join(unreadable, ["source", "batch_date"], "left_anti"))
-    newest = materialize(complete.groupBy("source").agg(F.max("batch_date").alias("snapshot")), scratch)
+    newest = materialize(newest_snapshots(enabled, unreadable), scratch)
     there = held.join(newest, "source").filter(F.col("batch_date") == F.col("snapshot"))
     here = loaded.withColumn("instant", parse_instant(F.col("modified"))).join(newest, "source").filter(F.col("batch_date") <= F.col("snapshot"))
     columns = ["source", "snapshot", "id", "instant"]

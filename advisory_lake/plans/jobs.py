@@ -28,7 +28,7 @@ from advisory_lake.operators import (
     validate,
     versions,
 )
-from advisory_lake.plans import current, daily, ingestion, storage
+from advisory_lake.plans import current, daily, ingestion, rollback, storage
 from advisory_lake.plans.joins import join_configured
 from advisory_lake.schema import AFFECTED_PARTS, FIXED_VERSIONS, VULNERABILITIES
 from advisory_lake.sinks import tables as sink
@@ -334,6 +334,14 @@ def open_exposure_by_ecosystem(spark: SparkSession, tables_dir: str) -> DataFram
     return packages.open_exposure(entries, clusters, advisories.select("batch_date"))
 
 
+def repo_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packages that source repositories stand for; documents are parsed once."""
+    folder = storage.new_job_folder(spark, "repo_packages")
+    advisories = storage.materialize(valid_advisories(spark, tables_dir, ("package", "ranges")).select("id", "aliases", "affected"), folder)
+    clusters = graph.connected_components(*graph.alias_graph(advisories), folder)
+    return graph.repo_packages(flatten.explode_affected(advisories, keep=()), clusters, folder)
+
+
 def flaw_catalog(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The catalog of flaws, stored under ``path`` (by default a new folder) in place
     of the one before."""
@@ -378,6 +386,32 @@ def safe_upgrades(spark: SparkSession, tables_dir: str, installed: DataFrame | N
     return versions.safe_upgrades(listed if installed is None else installed, entries, scratch)
 
 
+def affected_changes(spark: SparkSession, tables_dir: str, watched: DataFrame | None = None,
+                     days: list[date] | None = None, path: str | None = None) -> DataFrame:
+    """Changes in what affects the watched versions (by default all that advisories
+    list), kept as a table by batch date under ``path`` (by default a new folder).
+
+    With ``days`` only the changes of these dates are worked out, in place of what the
+    table had for them.  A document that lands for an earlier date can alter later
+    dates too, which then belong in the list.
+    """
+    path = path or storage.new_job_folder(spark, "affected_changes")
+    scratch = f"{path}_steps"
+    docs = landed_documents(spark, tables_dir)
+    days = _days(docs) if days is None else days
+    states = history.document_states(flatten.read_advisory(
+        validate.valid_documents(docs.select("source", "batch_date", "body")), ("id", "modified", "summary")))
+    touched = storage.materialize(states.filter(F.col("valid_from").isin(days) | F.col("valid_to").isin(days)), scratch)
+    typed = storage.materialize(flatten.read_advisory(
+        validate.with_json(touched), ("withdrawn", "affected"), ("package", "ranges", "versions")).drop("body"), scratch)
+    if watched is None:
+        watched = affected_versions(spark, tables_dir).select(*versions.VERSION).dropna()
+    changes = storage.materialize(versions.affected_changes(watched, typed, scratch).filter(F.col("batch_date").isin(days)), scratch)
+    sink.write_partitioned(changes, path, by=("batch_date",))
+    sink.clear_days(spark, path, set(days) - set(_days(changes)), changes.schema, ("batch_date",))
+    return sink.read_partitioned(spark, path, changes.schema, ("batch_date",)).select(*changes.columns)
+
+
 # --------------------------------------------------------------------------- archives
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,6 +436,13 @@ def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingestion.ingest_archives(spark, tables.feed_archives(spark, tables_dir), feeds, lake)
 
 
+def initial_load(spark: SparkSession, tables_dir: str, lake: daily.Lake | None = None) -> DataFrame:
+    """Fill a lake (by default a new one) from full snapshots and the days after them."""
+    valid = validate.valid_documents(landed_documents(spark, tables_dir).select("source", "batch_date", "file_name", "body"))
+    return ingestion.initial_load(spark, tables.feed_archives(spark, tables_dir), tables.feed_sources(spark, tables_dir),
+                                  valid.drop(validate.DOC), lake or _lake(spark, "initial_load"))
+
+
 def reconcile_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = validate.valid_documents(landed_documents(spark, tables_dir).select("source", "batch_date", "body"))
     return ingestion.reconcile_snapshots(
@@ -463,6 +504,14 @@ def rerun_day(spark: SparkSession, tables_dir: str, empty_day: str = BATCH_DAY)
     return daily.stored_counts(spark, lake)
 
 
+def rollback_feed(spark: SparkSession, tables_dir: str, source: str = "npm", first_day: str = BATCH_DAY) -> DataFrame:
+    """Build all tables, then take back what one feed published from a day on."""
+    lake, _ = _built_lake(spark, tables_dir, "rollback_feed")
+    state = current.CurrentState(f"{lake.root}/current")
+    state.merge(spark, history.latest_key(valid_advisories(spark, tables_dir)))
+    return rollback.rollback_feed(spark, lake, state, source, date.fromisoformat(first_day))
+
+
 def _written_twice(spark: SparkSession, rows: DataFrame, job: str) -> str:
     path = storage.new_job_folder(spark, job)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

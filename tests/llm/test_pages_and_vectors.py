@@ -47,7 +47,9 @@ def test_passes_find_close_pairs_in_a_large_label():
     for keyed in embedding_dedup._with_keys(embedding_dedup.passes_for(n))([rows]):
         place = np.empty(n, int)
         place[np.lexsort((keyed["vec_id"], keyed["key"]))] = np.arange(n)
-        met |= np.abs(place[:pairs] - place[pairs:2 * pairs]) <= embedding_dedup.WINDOW
+        key, more = keyed["key"].to_numpy(), keyed["more"].to_numpy()
+        differing = sum(np.bitwise_count(x[:pairs] ^ x[pairs:2 * pairs]) for x in (key, more))
+        met |= (np.abs(place[:pairs] - place[pairs:2 * pairs]) <= embedding_dedup.WINDOW) & (differing <= embedding_dedup.most_differing())
     assert met.mean() > 0.995
 
 
@@ -64,4 +66,8 @@ def test_links_of_vectors_equal_brute_force(spark):
     label = np.arange(400) % 2
     near = (x @ x.T >= 0.93) & (label[:, None] == label)
     assert [found[i].n_links for i in range(400)] == (near.sum(1) - 1).tolist()
+    smallest = np.arange(400)
+    for _ in range(400):
+        smallest = np.where(near, smallest[None], 400).min(1)
+    assert [found[i].component_id for i in range(400)] == smallest.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(400, 405))

@@ -143,6 +143,14 @@ def test_matches_equal_the_stated_rule(spark, made_up, tmp_path):
     assert set(found) == expected and max(found.values()) == 1 and len(expected) > 1000
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matches_are_not_gathered_on_the_driver(spark, made_up, tmp_path):
+    assert "Broadcast" not in _plan(versions.match_versions(*_frames(spark, made_up), str(tmp_path)))
+
+
 def test_upgrades_equal_the_stated_rule(spark, made_up, tmp_path):
     found = bag(versions.safe_upgrades(*_frames(spark, made_up), str(tmp_path)))
     assert set(found) == plain_upgrades(*made_up) and max(found.values()) == 1

@@ -151,6 +151,17 @@ def test_matches_are_not_gathered_on_the_driver(spark, made_up, tmp_path):
     assert "Broadcast" not in _plan(versions.match_versions(*_frames(spark, made_up), str(tmp_path)))
 
 
+def test_advisories_are_counted_without_listing_matches(spark, tmp_path):
+    """2,000 versions and 2,000 advisories of one package, made up for the test, match
+    four million times; each advisory also lists the versions that it covers, and one more."""
+    span = {"type": "SEMVER", "repo": None, "events": [{"introduced": "0"}, {"fixed": "3.0.0"}]}
+    listed = ["1.0.0", "1.0.1", "4.0.0"]
+    asked = [("eco", "hot", f"1.0.{k}") for k in range(2000)] + [("eco", "hot", v) for v in ("3.0.0", "4.0.0", "5.0.0")]
+    known, entries = _frames(spark, (asked, [(f"A{k}", "eco", "hot", listed, [span, span]) for k in range(2000)]))
+    counted = versions.with_advisories(known.withColumn("at", sort_key(F.col("version"))), entries, str(tmp_path))
+    assert {r.version: r.advisories for r in counted.collect()} == {v: 0 if v in ("3.0.0", "5.0.0") else 2000 for _, _, v in asked}
+
+
 def test_upgrades_equal_the_stated_rule(spark, made_up, tmp_path):
     found = bag(versions.safe_upgrades(*_frames(spark, made_up), str(tmp_path)))
     assert set(found) == plain_upgrades(*made_up) and max(found.values()) == 1

@@ -162,6 +162,14 @@ def test_advisories_are_counted_without_listing_matches(spark, tmp_path):
     assert {r.version: r.advisories for r in counted.collect()} == {v: 0 if v in ("3.0.0", "5.0.0") else 2000 for _, _, v in asked}
 
 
+def test_changes_are_not_gathered_on_the_driver(spark, made_up, tmp_path):
+    known, entries = _frames(spark, made_up)
+    package = F.struct("ecosystem", F.col("package_name").alias("name"), F.lit(None).cast("string").alias("purl")).alias("package")
+    states = entries.select(F.col("vulnerability_id"), F.lit(None).cast("string").alias("withdrawn"), F.array(F.struct(package, "entry.*")).alias("affected"),
+                            F.lit("2025-01-01").cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    assert "Broadcast" not in _plan(versions.affected_changes(known, states, str(tmp_path)))
+
+
 def test_upgrades_equal_the_stated_rule(spark, made_up, tmp_path):
     found = bag(versions.safe_upgrades(*_frames(spark, made_up), str(tmp_path)))
     assert set(found) == plain_upgrades(*made_up) and max(found.values()) == 1

@@ -2,6 +2,7 @@
 compare the final state with the batch jobs over the same rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from conftest import SMALL, bag
@@ -86,3 +87,14 @@ def test_dedup_keeps_landings_of_many_files_in_any_order(spark):
         files.filter(part == k).coalesce(1).write.mode("append").parquet(landing)
     result = feeds.stream_dedup_landings(spark, landing, folders, 1)
     assert bag(result, files.columns) == Counter(set(bag(files)))
+
+
+@pytest.mark.parametrize("job", [
+    "stream_ingest",
+])
+def test_small_files_share_a_micro_batch(spark, sources, job):
+    folders = feeds.StreamFolders(storage.new_job_folder(spark, f"t_{job}_batches"))
+    landing = f"{folders.root}/landing"
+    tables.advisory_files(spark, SMALL).repartition(5).write.parquet(landing)
+    getattr(feeds, job)(spark, landing, *([] if job == "stream_dedup_landings" else [sources]), folders)
+    assert [f.name for f in Path(folders.checkpoint, "commits").iterdir() if f.name.isdigit()] == ["0"]

@@ -151,7 +151,7 @@ def stream_dedup_landings(spark: SparkSession, landing: str, folders: StreamFold
 
 
 def stream_current_advisories(spark: SparkSession, landing: str, feed_sources: DataFrame,
-                              folders: StreamFolders, max_files_per_trigger: int = 1) -> DataFrame:
+                              folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state per advisory id, upserted micro-batch by micro-batch;
     versions may land in any order."""
     docs = _documents(read_landing(spark, landing, max_files_per_trigger), feed_sources)

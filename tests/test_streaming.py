@@ -93,6 +93,7 @@ def test_dedup_keeps_landings_of_many_files_in_any_order(spark):
     "stream_ingest",
     "stream_current_advisories",
     "stream_status_counts",
+    "stream_dedup_landings",
 ])
 def test_small_files_share_a_micro_batch(spark, sources, job):
     folders = feeds.StreamFolders(storage.new_job_folder(spark, f"t_{job}_batches"))

@@ -169,29 +169,33 @@ def stream_current_advisories(spark: SparkSession, landing: str, feed_sources: D
 # --------------------------------------------------------------------------- incremental table load
 
 def incremental_load(spark: SparkSession, landing: str, feed_sources: DataFrame, folders: StreamFolders,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load whatever landed since the last run, rebuilding only the batch
     dates that new or late files touch.
 
-    A micro-batch is first stored in the raw store under its own batch id
-    (idempotent on replay).  The batch dates it touches are then rebuilt from
-    all raw documents of those dates: ingestion (zones, report) and table
-    build (both tables, run summary).  Returns stored rows per (batch_date,
-    table_name).
+    Micro-batches only store their documents in the raw store, each under its own
+    batch id (idempotent on replay).  Once all are in, every batch date that they
+    touch is rebuilt from all raw documents of that date: ingestion (zones, report)
+    and table build (both tables, run summary).  The last batch id built is noted
+    after that, so dates left over by a stopped run are built by the next one.
+    Returns stored rows per (batch_date, table_name).
     """
     docs = _documents(read_landing(spark, landing, max_files_per_trigger), feed_sources)
     lake = daily.Lake(f"{folders.output}/lake")
-    raw = f"{folders.output}/raw"
+    raw, built = f"{folders.output}/raw", f"{folders.output}/built"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("source", "file_name", "body", "batch_date").withColumn("batch_id", F.lit(batch_id))
         sink.write_partitioned(rows, raw, by=("batch_date", "batch_id"), spread_keys=("batch_date", "source"))
-        touched = sorted(r.batch_date for r in batch.select("batch_date").distinct().collect())
-        if not touched:
-            return
-        landed = spark.read.parquet(raw).filter(F.col("batch_date").isin(touched))
-        daily.ingest_days(spark, landed, lake, touched)
-        daily.build_days(spark, lake, touched)
 
     _run(docs.writeStream.foreachBatch(write), folders)
+    if sink.path_exists(spark, raw):
+        landed = spark.read.schema("source string, file_name string, body string, batch_date date, batch_id long").parquet(raw)
+        last = spark.read.schema("batch_id long").parquet(built).agg(F.max("batch_id")).first()[0] if sink.path_exists(spark, built) else -1
+        touched = landed.filter(F.col("batch_id") > last).groupBy("batch_date").agg(F.max("batch_id").alias("newest")).collect()
+        for days in daily.plan_runs(landed, [r.batch_date for r in touched]) if touched else []:
+            daily.ingest_days(spark, landed, lake, days)
+            daily.build_days(spark, lake, days)
+        if touched:
+            spark.createDataFrame([(max(r.newest for r in touched),)], "batch_id long").write.mode("append").parquet(built)
     return daily.stored_counts(spark, lake).filter(F.col("rows") > 0)

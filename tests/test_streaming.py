@@ -101,3 +101,27 @@ def test_small_files_share_a_micro_batch(spark, sources, job):
     tables.advisory_files(spark, SMALL).repartition(5).write.parquet(landing)
     getattr(feeds, job)(spark, landing, *([] if job == "stream_dedup_landings" else [sources]), folders)
     assert [f.name for f in Path(folders.checkpoint, "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
+def test_incremental_load_builds_each_day_once_a_run(spark, sources, monkeypatch):
+    """A run that stops before its days are built leaves them to the next one."""
+    folders = feeds.StreamFolders(storage.new_job_folder(spark, "t_incremental_once"))
+    landing = f"{folders.root}/landing"
+    tables.advisory_files(spark, SMALL).repartition(3).write.parquet(landing)
+    build, asked = feeds.daily.build_days, []
+
+    def counted(session, lake, days, **options):
+        asked.extend(days)
+        if len(set(asked)) == len(asked):
+            raise InterruptedError
+        return build(session, lake, days, **options)
+
+    monkeypatch.setattr(feeds.daily, "build_days", counted)
+    with pytest.raises(InterruptedError):
+        feeds.incremental_load(spark, landing, sources, folders, 1)
+    first = list(asked)
+    for _ in range(2):
+        result = feeds.incremental_load(spark, landing, sources, folders, 1)
+    assert len(set(first)) == len(first) > 1 and asked == first * 2
+    summary = jobs.process_day(spark, SMALL).filter(F.col("rows_written") > 0)
+    assert bag(result) == bag(summary, ["batch_date", "table_name", "rows_written"])

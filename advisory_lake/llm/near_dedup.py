@@ -19,7 +19,7 @@ leader, block by block, so no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +132,13 @@ def similar_in_blocks(texts: pa.Array, left: np.ndarray, right: np.ndarray, min_
         rows, hashes, weights = weighted(*words.shingles_of(words.words_of(part.column("text")), SHINGLE_WORDS))
         found.append((rows + done, hashes, weights))
         done += part.num_rows
-    rows, hashes, weights = (np.concatenate(x) for x in zip(*found, strict=True))
+    return similar_sets(*(np.concatenate(x) for x in zip(*found, strict=True)), done, left, right, min_similarity)
+
+
+def similar_sets(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, done: int,
+                 left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Which of the rows at ``left`` are similar to which at ``right``, of ``done`` rows
+    with distinct hashes and their weights."""
     count, total = np.bincount(rows, minlength=done), np.bincount(rows, weights, done)
     repeats, cut = count != total, words.spans(rows, done)
     _, number, often = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -179,9 +185,15 @@ def forest(similar: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def links(texts: DataFrame, members: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def links(texts: DataFrame, members: DataFrame, min_similarity: float = MIN_SIMILARITY,
+          measure: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = _distances,
+          similar_among: Callable[[pa.Array, np.ndarray, np.ndarray, float], np.ndarray] = similar_in_blocks) -> DataFrame:
     """Pairs (u, v) of similar documents that connect every two similar ones
-    that share a bucket.  ``texts`` has (doc_id, text), ``members`` (bucket, item)."""
+    that share a bucket.  ``texts`` has (doc_id, text), ``members`` (bucket, item).
+
+    ``text`` can be of another type if ``measure`` and ``similar_among`` take it: the
+    first adds distance and size in bytes to pairs, the second compares many at once.
+    """
     shared = tables.saved(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"))
     crowded = tables.saved(members.join(shared, "bucket"))
     crowds = tables.saved(crowded.groupBy("item").agg(F.sum("n").alias("crowd")))
@@ -190,14 +202,14 @@ def links(texts: DataFrame, members: DataFrame, min_similarity: float = MIN_SIMI
     pairs = crowded.join(leaders, "bucket").filter("item != a").select("a", F.col("item").alias("b")).distinct()
     text_a, text_b = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     met = tables.saved(pairs.join(text_b, "b").join(text_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(
-        _distances, "a long, b long, distance double, size long")
+        measure, "a long, b long, distance double, size long")
         .withColumn("far", F.col("distance") > 1 - min_similarity + 1e-12))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, far, asks = (table.column(c).to_numpy() for c in ("b", "far", "asks"))
         left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-        similar = similar_in_blocks(table.column("text_b").combine_chunks(), left, right, min_similarity)
+        similar = similar_among(table.column("text_b").combine_chunks(), left, right, min_similarity)
         similar &= ids[left][:, None] != ids[right]
         # Those near the leader are connected already, so one link to them is enough.
         near = np.flatnonzero(~far[right])

@@ -1,29 +1,12 @@
-"""Links between similar items that share a bucket, without all their pairs.
-
-Items that collide in a bucket are compared with a few leaders of the bucket
-instead of with each other.  Because the distance obeys the triangle
-inequality, two items can only be close to each other if their distances to
-every leader are close, so the few pairs that the leaders leave open are found
-by comparing distances and then checked.  Groups of thousands of near copies
-thus cost one comparison per member, and no link between groups is lost.
-"""
+"""Rows that share a key, found in one sorted pass."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from advisory_lake.llm.tables import saved
-from advisory_lake.operators.graph import connected_components
-from advisory_lake.plans.storage import new_job_folder
-
-#: Each round has this many times the leaders per bucket of the one before.
-MORE_LEADERS = 3
 
 
 def sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -60,54 +43,3 @@ def sharing(rows: DataFrame, key: str) -> DataFrame:
             yield held
 
     return rows.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, rows.select(order).schema)
-
-
-def links(members: DataFrame, measure: Callable[[DataFrame], DataFrame], reach: float) -> DataFrame:
-    """Pairs (u, v) of items at most ``reach`` apart.
-
-    ``members`` has distinct (bucket, item), stored.  ``measure`` takes pairs
-    (a, b) and adds their ``distance``, a metric.  Every two items that share a
-    bucket and are within reach of each other end up connected: by a link, or
-    through a leader that both are linked with.
-    """
-    left = members
-    found, rounds = [], []
-    leaders_each = 1
-    while not left.isEmpty():
-        place = F.pmod(F.xxhash64("item"), F.lit(leaders_each))
-        leaders = saved(left.groupBy("bucket", place).agg(F.min("item").alias("leader")).select("bucket", "leader"))
-        met = left.join(leaders, "bucket").filter("item != leader")
-        pairs = met.select(F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b")).distinct()
-        known = saved(measure(pairs))
-        met = saved(met.join(known, (F.least("item", "leader") == F.col("a")) & (F.greatest("item", "leader") == F.col("b")))
-                    .select("bucket", "item", "leader", "distance"))
-        near = met.filter(F.col("distance") <= reach)
-        found.append(known)
-        rounds.append(met)
-        done = near.select("bucket", "item").unionByName(leaders.select("bucket", F.col("leader").alias("item"))).distinct()
-        left = saved(left.join(done, ["bucket", "item"], "left_anti"))
-        leaders_each *= MORE_LEADERS
-    if not found:
-        return members.select(F.col("item").alias("u"), F.col("item").alias("v")).limit(0)
-    direct = _within(found, reach)
-    return direct.unionByName(_within([saved(measure(_open_pairs(rounds, direct, reach)))], reach)).distinct()
-
-
-def _within(measured: list[DataFrame], reach: float) -> DataFrame:
-    return reduce(DataFrame.unionByName, measured).filter(F.col("distance") <= reach).select(
-        F.col("a").alias("u"), F.col("b").alias("v")).distinct()
-
-
-def _open_pairs(rounds: list[DataFrame], direct: DataFrame, reach: float) -> DataFrame:
-    """Pairs (a, b) that may be within reach of each other although only one of
-    them is within reach of a common leader, and that no links connect yet."""
-    nodes = direct.select(F.col("u").alias("node")).unionByName(direct.select(F.col("v").alias("node")))
-    groups = saved(connected_components(nodes, direct, new_job_folder(direct.sparkSession, "near-links"))
-                   .select(F.col("node").alias("item"), F.col("cluster").alias("grp")))
-    met = saved(reduce(DataFrame.unionByName, rounds).filter(F.col("distance") <= 2 * reach)
-                .join(groups, "item", "left").withColumn("grp", F.coalesce("grp", "item")))
-    near, far = met.filter(F.col("distance") <= reach).alias("n"), met.filter(F.col("distance") > reach).alias("f")
-    open_ends = ((F.col("f.bucket") == F.col("n.bucket")) & (F.col("f.leader") == F.col("n.leader"))
-                 & (F.col("f.grp") != F.col("n.grp")) & (F.col("f.distance") - F.col("n.distance") <= reach))
-    return far.join(near, open_ends).select(
-        F.least("f.item", "n.item").alias("a"), F.greatest("f.item", "n.item").alias("b")).distinct()

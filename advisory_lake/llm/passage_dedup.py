@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from advisory_lake.llm import near_links, tables, words
+from advisory_lake.llm import near_dedup, near_links, tables, words
 from advisory_lake.operators.graph import connected_components
 from advisory_lake.plans.storage import Steps, new_job_folder
 
@@ -122,15 +122,22 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Jaccard distance of the two shingle lists of each row."""
+    """Jaccard distance of the two shingle lists of each row, and bytes of the second."""
     for batch in batches:
         sides = []
-        for name in ("shingles_a", "shingles_b"):
+        for name in ("text_a", "text_b"):
             row, value = _flat(batch.column(name))
             sides.append(np.unique((row.astype(np.int64) << 32) | value.view(np.uint32)))
         both = np.bincount(np.intersect1d(*sides, assume_unique=True) >> 32, minlength=batch.num_rows)
         total = sum(np.bincount(s >> 32, minlength=batch.num_rows) for s in sides)
-        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(1 - both / (total - both))], ["a", "b", "distance"])
+        size = batch.column("text_b").value_lengths().to_numpy().astype(np.int64) * 4
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(1 - both / (total - both)), pa.array(size)], ["a", "b", "distance", "size"])
+
+
+def _similar(shingles: pa.Array, left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Which of the shingle lists at ``left`` are similar to which at ``right``."""
+    rows, values, often = near_dedup.weighted(*_flat(shingles))
+    return near_dedup.similar_sets(rows, values, np.ones_like(often), len(shingles), left, right, min_similarity)
 
 
 def repeated_passages(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -154,15 +161,8 @@ def repeated_passages(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     # A merge join at every size: the number of colliding paragraphs has no bound.
     wanted = colliding.select(F.col("item").alias("paragraph")).distinct().hint("merge")
     texts = tables.saved(lines.select("paragraph", "shingles").join(wanted, "paragraph", "left_semi"))
-    texts = tables.saved(texts.groupBy("paragraph").agg(F.first("shingles").alias("shingles")))
-
-    def measure(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("paragraph").alias("a"), F.col("shingles").alias("shingles_a"))
-        b = texts.select(F.col("paragraph").alias("b"), F.col("shingles").alias("shingles_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-            _distances, "a long, b long, distance double")
-
-    pairs = tables.saved(near_links.links(colliding, measure, 1 - min_similarity + 1e-12))
+    texts = tables.saved(texts.groupBy(F.col("paragraph").alias("doc_id")).agg(F.first("shingles").alias("text")))
+    pairs = tables.saved(near_dedup.links(texts, colliding, min_similarity, _distances, _similar))
     nodes = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node")))
     classes = tables.saved(connected_components(nodes, pairs, new_job_folder(spark, "passages"))
                            .select(F.col("node").alias("paragraph"), F.col("cluster").alias("class_id")))

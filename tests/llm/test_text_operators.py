@@ -232,3 +232,27 @@ def test_pieces_are_drawn_by_the_product_of_their_weights():
     assert drawn.keys() == expected.keys()
     for way, weight in expected.items():
         assert drawn[way] / n == pytest.approx(weight / sum(expected.values()), abs=0.015)
+
+
+def test_paragraphs_of_a_crowded_bucket_are_linked_without_all_pairs(spark, monkeypatch):
+    """Made-up shingle lists in one bucket: few are similar, and none to most others."""
+    rng, sets = np.random.default_rng(4), []
+    for _ in range(60):
+        one = rng.choice(200, 20, replace=False).tolist()
+        sets += [one, [*one[1:], 1000], [*one[2:], 1000, 1001]]
+    shingles = spark.createDataFrame(list(enumerate(sets)), "doc_id long, text array<int>")
+    saved, measured = near_dedup.tables.saved, []
+
+    def noted(df):
+        if "distance" in df.columns:
+            measured.append(df.count())
+        return saved(df)
+
+    monkeypatch.setattr(near_dedup.tables, "saved", noted)
+    links = near_dedup.links(shingles, shingles.selectExpr("0L AS bucket", "doc_id AS item"), 0.8, passage_dedup._distances, passage_dedup._similar).collect()
+    assert measured == [len(sets) - 1]
+    assert all(len({*sets[r.u]} & {*sets[r.v]}) >= 0.8 * len({*sets[r.u]} | {*sets[r.v]}) for r in links)
+    group = list(range(len(sets)))
+    for r in links:
+        group = [group[r.u] if g == group[r.v] else g for g in group]
+    assert len(set(group)) == 60 and all(group[k] == group[k + 1] == group[k + 2] for k in range(0, len(sets), 3))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisory_lake.functions.text import word_shingles, words
+from advisory_lake.plans.storage import materialize, new_job_folder
 
 BANDS = 16
 ROWS = 6
@@ -64,6 +65,7 @@ def text_signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> tu
     Hundreds of minima per text are too wide for generated code, so they are
     computed by a vectorised UDF: numpy mixes each text's hash array with
     all seeds at once, in Arrow batches, on the partitions Spark assigns.
+    Documents are parsed once; their distinct texts are stored for both results.
     """
     split = docs.select(F.col("id").alias("vulnerability_id"), words(F.col("details")).alias("words"))
     hashed = split.select(
@@ -71,8 +73,9 @@ def text_signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> tu
         F.array_sort(F.array_distinct(F.transform(word_shingles(F.col("words")), lambda s: F.xxhash64(s))))
         .alias("shingles"),
     ).filter(F.col("vulnerability_id").isNotNull() & (F.size("shingles") > 0))
-    keyed = hashed.withColumn("text_key", F.xxhash64("shingles"))
-    pairs = keyed.select("vulnerability_id", "text_key").distinct()
+    keyed = materialize(hashed.groupBy("vulnerability_id", F.xxhash64("shingles").alias("text_key")).agg(F.any_value("shingles").alias("shingles")),
+                        new_job_folder(docs.sparkSession, "text_signatures"))
+    pairs = keyed.select("vulnerability_id", "text_key")
     texts = keyed.groupBy("text_key").agg(F.any_value("shingles").alias("shingles"))
     return pairs, texts.withColumn("signature", minhash_signatures(bands * rows)(F.col("shingles")))
 
@@ -80,8 +83,11 @@ def text_signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> tu
 def near_duplicate_advisories(docs: DataFrame, threshold: float = 0.8,
                               bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs of distinct ids (id_a < id_b) whose details are near copies:
-    id_a, id_b and jaccard, the highest Jaccard index over their texts."""
+    id_a, id_b and jaccard, the highest Jaccard index over their texts.
+
+    Signatures are stored first, as they are read several times."""
     pairs, texts = text_signatures(docs, bands, rows)
+    texts = materialize(texts, new_job_folder(docs.sparkSession, "near_duplicate_advisories"))
     buckets = F.array(*[F.xxhash64(F.slice(F.col("signature"), b * rows + 1, rows)) for b in range(bands)])
     band_keys = texts.select("text_key", F.posexplode(buckets).alias("band", "bucket"))
     a = band_keys.select(F.col("text_key").alias("ta"), "band", "bucket")

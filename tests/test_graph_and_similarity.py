@@ -204,3 +204,11 @@ def test_alias_conflicts_on_made_up_rows(spark):
         ("CVE-2", None, "other", "A", ("3",)): 1,
         ("CVE-2", None, "other", "D", ("4",)): 1,
     })
+
+
+@pytest.mark.parametrize("job", [
+    "near_duplicate_advisories",
+])
+def test_documents_are_not_parsed_again(spark, job):
+    """What the job returns comes from its stored steps alone."""
+    assert not [f for f in getattr(jobs, job)(spark, ODD).inputFiles() if "advisory_files" in f]

@@ -311,8 +311,11 @@ def severity_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- linked advisories
 
 def alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, edges = graph.alias_graph(valid_advisories(spark, tables_dir))
-    return graph.connected_components(nodes, edges, storage.new_job_folder(spark, "alias_clusters"))
+    """Parses the documents once, for their ids and aliases only."""
+    folder = storage.new_job_folder(spark, "alias_clusters")
+    valid = validate.valid_documents(landed_documents(spark, tables_dir).select("source", "batch_date", "body"))
+    linked = storage.materialize(flatten.read_advisory(valid, ("id", "aliases")).select("id", "aliases").distinct(), folder)
+    return graph.connected_components(*graph.alias_graph(linked), folder)
 
 
 def cluster_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -207,6 +207,7 @@ def test_alias_conflicts_on_made_up_rows(spark):
 
 
 @pytest.mark.parametrize("job", [
+    "alias_clusters",
     "near_duplicate_advisories",
 ])
 def test_documents_are_not_parsed_again(spark, job):

@@ -511,8 +511,10 @@ def rollback_feed(spark: SparkSession, tables_dir: str, source: str = "npm", fir
     """Build all tables, then take back what one feed published from a day on."""
     lake, _ = _built_lake(spark, tables_dir, "rollback_feed")
     state = current.CurrentState(f"{lake.root}/current")
-    state.merge(spark, history.latest_key(valid_advisories(spark, tables_dir)))
-    return rollback.rollback_feed(spark, lake, state, source, date.fromisoformat(first_day))
+    advisories = storage.materialize(
+        valid_advisories(spark, tables_dir).select("id", "source", "batch_date", "modified", "summary"), lake.scratch)
+    state.merge(spark, history.latest_key(advisories))
+    return rollback.rollback_feed(spark, lake, state, source, date.fromisoformat(first_day), advisories)
 
 
 def _written_twice(spark: SparkSession, rows: DataFrame, job: str) -> str:

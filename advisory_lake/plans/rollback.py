@@ -18,7 +18,8 @@ from advisory_lake.plans.current import CurrentState
 from advisory_lake.plans.storage import materialize
 
 
-def rollback_feed(spark: SparkSession, lake: daily.Lake, state: CurrentState, source: str, first_day: date) -> DataFrame:
+def rollback_feed(spark: SparkSession, lake: daily.Lake, state: CurrentState, source: str, first_day: date,
+                  advisories: DataFrame | None = None) -> DataFrame:
     """Take the documents of ``source`` from ``first_day`` on out of the stored tables
     and give each advisory the state it has without them.
 
@@ -26,6 +27,9 @@ def rollback_feed(spark: SparkSession, lake: daily.Lake, state: CurrentState, so
     state was taken back: vulnerability_id, bad_batch_date, bad_modified,
     restored_source, restored_batch_date and restored_modified (NULL if no other
     document is left).  A second call changes nothing.
+
+    ``advisories`` has id, source, batch_date, modified and summary of all valid
+    documents in the lake, for callers that have read them already.
     """
     landed = daily.read_zones(spark, lake).filter(F.col("status") == "valid")
     taken = (F.col("source") == source) & (F.col("batch_date") >= F.lit(first_day))
@@ -34,8 +38,11 @@ def rollback_feed(spark: SparkSession, lake: daily.Lake, state: CurrentState, so
         spark.createDataFrame([(source, first_day, days[-1])], daily.RETRACTIONS).write.mode("append").parquet(lake.retractions)
         daily.build_days(spark, lake, days)
     bad = materialize(state.read(spark).filter(taken), lake.scratch)
-    left = landed.filter(~daily.retracted(spark, lake)).select("source", "batch_date", "body")
-    rows = history.latest_key(flatten.read_advisory(validate.with_json(left), ("id", "modified", "summary")))
+    if advisories is None:
+        # Written before anything filters or joins on it: each document is parsed once.
+        advisories = materialize(flatten.read_advisory(
+            validate.with_json(landed.select("source", "batch_date", "body")), ("id", "modified", "summary")).drop("body"), lake.scratch)
+    rows = history.latest_key(advisories.filter(~daily.retracted(spark, lake)))
     restored = materialize(history.newest_per_id(rows.join(bad, "vulnerability_id", "left_semi")), lake.scratch)
     state.replace(spark, bad, restored)
     return bad.select("vulnerability_id", F.col("batch_date").alias("bad_batch_date"), F.col("modified").alias("bad_modified")).join(

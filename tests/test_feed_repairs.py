@@ -1,6 +1,7 @@
 """Initial load, rollback of a feed, changes in affected versions and repositories of packages, against plain Python."""
 
 import io
+import json
 import zipfile
 import zlib
 from collections import Counter, defaultdict
@@ -8,11 +9,11 @@ from datetime import date, timedelta, timezone
 
 import brute_force as bf
 import pytest
-from conftest import MEDIUM, ODD, SMALL, bag
+from conftest import MEDIUM, ODD, SMALL, bag, docs_frame
 from pyspark.sql import functions as F
 from test_stored_answers import states
 
-from advisory_lake.operators import history, versions
+from advisory_lake.operators import flatten, history, validate, versions
 from advisory_lake.plans import current, daily, jobs, rollback
 
 BOTH = pytest.mark.parametrize("tables_dir", [SMALL, ODD])
@@ -109,6 +110,22 @@ def test_rollback_equals_a_build_without_the_feed(spark, tables_dir, tmp_path):
         assert bag(stored) == Counter((a["id"], a["modified"], *bf.stamps(a["batch_date"])) for a in good)
 
 
+def test_rollback_with_advisories_read_before(spark, tmp_path):
+    def landed(source, day):  # made up for this test
+        body = {k: [] for k in ("aliases", "affected", "references")} | {
+            "id": "A-1", "summary": source, "details": "", "modified": f"{day}T00:00:00Z", "published": day, "schema_version": "1", "database_specific": {}}
+        return source, day, "A-1.json", json.dumps(body)
+
+    docs = docs_frame(spark, [landed("Go", "2025-03-01"), landed("npm", "2025-03-02")])
+    lake, state = daily.Lake(str(tmp_path / "lake")), current.CurrentState(str(tmp_path / "current"))
+    daily.backfill(spark, docs, lake, jobs._days(docs))
+    advisories = flatten.read_advisory(validate.valid_documents(docs)).select("id", "source", "batch_date", "modified", "summary")
+    state.merge(spark, history.latest_key(advisories))
+    found = rollback.rollback_feed(spark, lake, state, "npm", date(2025, 3, 2), advisories).collect()
+    assert [(r.vulnerability_id, r.bad_batch_date, r.restored_source) for r in found] == [("A-1", date(2025, 3, 2), "Go")]
+    assert [r.summary for r in state.read(spark).collect()] == ["Go"]
+
+
 @pytest.mark.parametrize("tables_dir", [MEDIUM, ODD])
 def test_initial_load(spark, tables_dir, tmp_path):
     enabled, held, complete, unreadable = bf.enabled(tables_dir), defaultdict(list), {}, set()

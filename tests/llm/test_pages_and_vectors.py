@@ -32,6 +32,18 @@ def test_article_and_boilerplate(spark):
     assert found == {1: "A & B one two", 2: "only here", 3: "and there", 4: notice, 5: "", 6: "", 7: f"one story {notice.upper()}", 8: f"one story {notice.upper()}"}
 
 
+def test_boilerplate_is_known_from_pages_with_an_article(spark):
+    # Made up for this test: one footer, marked as such on one page only, and one page under two addresses.
+    notice = "all texts on this site belong to the harbour museum"
+    own = "the crane was built in spring and still lifts boats today"
+    pages = [(1, "http://a.example/1", f"<article>Boats and ropes.</article><footer>{notice}</footer>"),
+             (2, "http://a.example/2", f"<nav>Home</nav><div>{own}</div><div>{notice}</div>"),
+             (3, "http://a.example/2?print", f"<nav>Back</nav><div>{own}</div><div>{notice}</div>"),
+             (4, "http://b.example/1", f"<div>{notice}</div>"), (5, "http://b.example/2", None)]
+    found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Boats and ropes.", 2: own, 3: own, 4: notice, 5: ""}
+
+
 def test_passes_find_close_pairs_in_a_large_label():
     """5,000 pairs just within reach among 100,000 vectors."""
     rng = np.random.default_rng(4)

@@ -11,7 +11,7 @@ import pytest
 from conftest import MEDIUM, ODD, SMALL, bag
 from pyspark.sql import functions as F
 
-from advisory_lake.operators import history
+from advisory_lake.operators import history, lookup
 from advisory_lake.plans import current, daily, ingestion, jobs
 
 BOTH = pytest.mark.parametrize("tables_dir", [SMALL, ODD])
@@ -92,6 +92,26 @@ def test_lookups_from_stored_tables(spark, tables_dir, table_format, tmp_path):
     assert spark.sql("SELECT count(*) FROM fixed_versions").first()[0] == len(fixes)
 
 
+def test_a_hot_package_is_searched_by_many_tasks(spark):
+    fixes = spark.range(6000).selectExpr(
+        "concat('ADV-', id) vulnerability_id", "if(id < 5000, 'golang/net', 'other') package_name", "'Go' ecosystem", "'1.2' fixed_version")
+    terms = spark.range(60).selectExpr("if(id < 2, null, id) term_id", "'package' kind", "if(id < 50, 'golang', 'oth') term")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = lookup.batch_search_packages(terms, fixes).groupBy("package_name", F.spark_partition_id().alias("task")).agg(
+            F.count(F.lit(1)).alias("n"), F.count("term_id").alias("with_id")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    hot = [r for r in found if r["package_name"] == "golang/net"]
+    assert sum(r["n"] for r in hot) == 5000 * 50 and sum(r["with_id"] for r in hot) == 5000 * 48
+    assert sum(r["n"] for r in found) == 5000 * 50 + 1000 * 10
+    assert max(r["n"] for r in hot) < 5000 * 50 * 0.6
+
+
 @BOTH
 def test_catalog_merges_clusters(spark, tables_dir, tmp_path):
     advisories = bf.valid_advisories(tables_dir)
